@@ -55,3 +55,21 @@ def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minutes from ``start`` to ``end`` as a double; negative when ``end`` is earlier."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(60_000_000.0)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: ColumnOrName) -> Column:
+    """A zone-less wall-clock time as the instant it names in UTC.
+
+    Event-time operators (watermarks, windows) need zoned timestamps; reading the wall clock
+    as UTC keeps every local minute distinct and in order, even across daylight-saving gaps.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(ts: ColumnOrName) -> Column:
+    """Inverse of ``wall_clock_instant``: the UTC wall clock of an instant, zone-less."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

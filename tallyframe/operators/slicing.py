@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.session import cut_lineage
@@ -61,3 +61,19 @@ def at_or_before_typed(df: DataFrame, order_by: Sequence[str], cutoff: tuple):
     key = F.struct(*[F.col(c) for c in order_by])
     bound = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_by, cutoff)])
     return key <= bound
+
+
+def global_rank(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
+    """Adds a 1-based position over the whole table in ``order`` (Column sort expressions).
+
+    Rows are range-partitioned by the order and checkpointed; per-partition counts give each
+    partition its offset, and a ``row_number`` inside each partition completes the position.
+    No task ever holds more than one range partition.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()))
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__pid").orderBy(*order)
+    placed = ranged.join(F.broadcast(offsets), "__pid")
+    return placed.withColumn(name, (F.col("__offset") + F.row_number().over(inside)).cast("int")).drop("__pid", "__offset")
