@@ -85,7 +85,9 @@ def review_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REVIEW_REPEATS_SQL = """
 SELECT user_id, asin, "timestamp", rating, count(*) AS copies
-FROM reviews GROUP BY ALL HAVING count(*) >= 2
+FROM reviews
+GROUP BY rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote, verified_purchase
+HAVING count(*) >= 2
 """
 
 
