@@ -26,14 +26,16 @@ TEXT_CSV_WRITE = {
     "quoteAll": "false",
 }
 # The matching read options; ``multiLine`` lets a quoted field hold newlines (such a file is
-# read by one task, so keep it for text exports, not bulk data).
+# read by one task, so keep it for text exports, not bulk data). The parser hands an unquoted
+# empty field over as ``nullValue`` and a quoted "" as ``emptyValue``; with a NUL character as
+# ``nullValue`` only the unquoted empty field reads as NULL and "" stays an empty string.
 TEXT_CSV_READ = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 # Microsecond timestamps in CSV, so a round trip changes no value.
