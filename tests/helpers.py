@@ -39,11 +39,11 @@ def _normal(v):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if hasattr(v, "asDict"):
-        return repr({k: _normal(x) for k, x in v.asDict().items()})
+        return repr({k: _normal(x) for k, x in sorted(v.asDict().items())})
     if isinstance(v, (list, tuple, np.ndarray)):
         return repr([_normal(x) for x in v])
     if isinstance(v, dict):
-        return repr({k: _normal(x) for k, x in v.items()})
+        return repr({k: _normal(x) for k, x in sorted(v.items())})
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
