@@ -28,6 +28,15 @@ class MissingSourceError(FileNotFoundError):
     """Raised before anything is written when requested sources cannot be read."""
 
 
+def sources_for_periods(template: str, periods: Sequence[str]) -> dict[str, str]:
+    """Expands a path template with a ``{period}`` placeholder (``yyyy-MM``) over ``periods``.
+
+    ``sources_for_periods("raw/yellow_tripdata_{period}.parquet", ["2026-01"])`` gives
+    ``{"2026-01": "raw/yellow_tripdata_2026-01.parquet"}``. A repeated period is kept once.
+    """
+    return {p: template.format(period=p) for p in dict.fromkeys(periods)}
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
