@@ -24,7 +24,7 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    steps_per_round: int = 10,
+    steps_per_round: int = 3,
     max_steps: int = 2000,
 ) -> DataFrame:
     """PageRank with weighted links; returns ``(node, score)``, scores summing to 1.

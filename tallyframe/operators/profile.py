@@ -8,7 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    FloatType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 log = logging.getLogger(__name__)
 
@@ -67,30 +76,42 @@ def profile_table(df: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _comparable_text(df: DataFrame, name: str) -> Column:
+    """The column as text that is equal exactly when the values are equal.
+
+    Doubles compare by value, so -0.0 is folded into 0.0 (NaN stays one value); nested values
+    are rendered as JSON; everything else uses its canonical cast to string.
+    """
+    dtype = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    if isinstance(dtype, (ArrayType, MapType, StructType)):
+        return F.when(c.isNotNull(), F.to_json(F.struct(c)))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count, exact distinct non-NULL count and the table's row count.
 
-    All columns are profiled in one job: Spark rewrites the distinct counts into one
-    expand-and-aggregate plan whose partial aggregate de-duplicates values inside each task
-    before the shuffle. Doubles compare by value (0.0 equals -0.0); NaN is a value, not NULL.
+    One scan emits a narrow ``(column index, value as text)`` pair per cell; a first aggregate
+    collapses equal pairs inside each task before the shuffle, a second counts per column.
+    The keys stay two fields wide however many columns the table has.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(df.columns):
-        c = F.col(name)
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"__null_{i}"))
-        aggs.append(F.count_distinct(c).alias(f"__distinct_{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column"),
-            F.col(f"__null_{i}").alias("null_count"),
-            F.col(f"__distinct_{i}").alias("distinct_count"),
-        )
-        for i, name in enumerate(df.columns)
-    ]
-    return wide.select(F.col("__rows"), F.explode(F.array(*entries)).alias("p")).select(
-        "p.column", "p.null_count", "p.distinct_count", F.col("__rows").alias("row_count")
+    names = df.columns
+    cells = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), _comparable_text(df, n).alias("v")) for i, n in enumerate(names)])
+        ).alias("cell")
+    ).select("cell.i", "cell.v")
+    per_value = cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("i").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("v").alias("distinct_count"),
+        F.sum("n").cast("long").alias("row_count"),
     )
+    labels = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1)
+    return per_column.select(labels.alias("column"), "null_count", "distinct_count", "row_count")
 
 
 def top_values(df: DataFrame, col: str, k: int = 20) -> DataFrame:
