@@ -438,3 +438,31 @@ def flag_trips(trips: DataFrame, start: dt.datetime = SPAN_START, end: dt.dateti
     """Every trip with ``reason`` (first failed check) and ``accepted`` (no check failed)."""
     reason = quarantine_reason(start, end)
     return trips.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+# Implied speed, in miles per hour, above which a timed trip is implausible for a city taxi.
+MAX_PLAUSIBLE_MPH = 80.0
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Per pickup month and vendor: timed trips, mean implied speed and implausibly fast trips.
+
+    A trip is timed when its duration is positive and its distance is not NULL; its speed is
+    distance over duration. Trips above ``max_mph`` point at meter or clock faults, so the
+    share of them per vendor and month is a quick check of a vendor's feed.
+    """
+    minutes = duration_minutes(PICKUP, DROPOFF)
+    distance = _num("trip_distance")
+    timed = (minutes > 0) & distance.isNotNull()
+    speed = F.when(timed, distance / (minutes / F.lit(60.0)))
+    agg = (
+        trips.where(F.col(PICKUP).isNotNull())
+        .groupBy(month_key(PICKUP).alias("month"), "VendorID")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(speed).alias("timed_trips"),
+            F.avg(speed).alias("avg_mph"),
+            F.count(F.when(speed > F.lit(max_mph), 1)).alias("fast_trips"),
+        )
+    )
+    return agg.withColumn("fast_share", F.when(F.col("timed_trips") > 0, F.col("fast_trips") / F.col("timed_trips")))

@@ -503,3 +503,22 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = weighted_pagerank(nodes, edges)
     ranked = global_rank(scores, [F.col("score").desc(), F.col("node").asc()])
     return ranked.select(F.col("node").alias("zone_id"), "score", "rank")
+
+
+def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup month and vendor: timed trips, mean implied speed, implausibly fast trips."""
+    return ops.trip_speed_outliers(_trips(spark, tables_dir))
+
+
+TRIP_SPEED_OUTLIERS_SQL = """
+WITH t AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, VendorID,
+         CASE WHEN epoch_us(tpep_dropoff_datetime) > epoch_us(tpep_pickup_datetime) AND trip_distance IS NOT NULL
+              THEN trip_distance / ((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0 / 60.0)
+         END AS mph
+  FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL)
+SELECT month, VendorID, count(*) AS trips, count(mph) AS timed_trips, avg(mph) AS avg_mph,
+       count(*) FILTER (WHERE mph > 80) AS fast_trips,
+       CASE WHEN count(mph) > 0 THEN (count(*) FILTER (WHERE mph > 80)) / count(mph) END AS fast_share
+FROM t GROUP BY ALL
+"""

@@ -44,6 +44,7 @@ REPORTS = {
     "trip_quarantine": (tr.trip_quarantine, tr.TRIP_QUARANTINE_SQL),
     "dedupe_trips": (tr.dedupe_trips, tr.DEDUPE_TRIPS_SQL),
     "row_count": (tr.row_count, tr.ROW_COUNT_SQL),
+    "trip_speed_outliers": (tr.trip_speed_outliers, tr.TRIP_SPEED_OUTLIERS_SQL),
 }
 
 
@@ -68,6 +69,7 @@ EDGE_SCHEMA = StructType(
         StructField("fare_amount", DoubleType()),
     ]
 )
+# Made-up trips that sit on every band boundary, with NULLs, a refund and unparsable text.
 EDGE_ROWS = [
     (1, "2024-01-01 00:00:00", 1.0, 1.75, 9.75),
     (2, "2024-01-01 00:59:59", 1.0, 2.0, 10.0),
