@@ -1,8 +1,8 @@
 """End-to-end jobs: the daily trip job, the two post text jobs, and format conversions.
 
-Jobs take paths and write with ``mode("overwrite")``, so a rerun replaces every output. Each
-summary is written to Parquet once and its CSV export is made from that stored copy, so the
-source table is scanned once per summary rather than once per output format.
+Jobs take paths and write with ``mode("overwrite")``, so a rerun replaces every output. The
+three trip summaries come from one scan (grouping sets); each is written to Parquet once and
+its CSV and export are made from that stored copy.
 
 Command line::
 
@@ -22,8 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tallyframe.operators import posts as post_ops
 from tallyframe.operators import trips as trip_ops
-from tallyframe.operators.columns import require_columns, with_time_parts
-from tallyframe.session import scratch, table
+from tallyframe.session import cluster_settings, scratch, table
 from tallyframe.sources.export import export_results
 from tallyframe.sources.files import (
     TEXT_CSV_READ,
@@ -40,16 +39,6 @@ TRIP_SUMMARY_NAMES = ("agg_by_trip", "agg_by_fare", "agg_by_time")
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def trip_summaries(trips: DataFrame) -> dict[str, DataFrame]:
-    """The trip, fare and (when time keys exist) hourly summaries under their stable names."""
-    require_columns(trips, ["passenger_count", "trip_distance", "fare_amount"])
-    out = {"agg_by_trip": trip_ops.trip_summary(trips), "agg_by_fare": trip_ops.fare_summary(trips)}
-    hourly = trip_ops.hourly_summary(with_time_parts(trips))
-    if hourly is not None:
-        out["agg_by_time"] = hourly
-    return out
-
-
 def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str) -> DataFrame:
     """Daily trip job: land months, summarise three ways, write Parquet and CSV, export.
 
@@ -60,7 +49,7 @@ def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str)
     base = out.rstrip("/")
     ingest_periods(spark, sources, f"{base}/trips")
     trips = spark.read.parquet(f"{base}/trips")
-    for name, summary in trip_summaries(trips).items():
+    for name, summary in trip_ops.summaries_in_one_pass(trips).items():
         stored = sink_parquet(summary, f"{base}/aggregated/{name}")
         sink_csv(spark.read.parquet(stored), f"{base}/csv/{name}", single_part=True)
     report = export_results(spark, TRIP_SUMMARY_NAMES, f"{base}/aggregated", f"{base}/export")
@@ -123,8 +112,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="source file or folder")
     parser.add_argument("--output", required=True, help="destination folder, replaced")
     parser.add_argument("--master", default=None, help="cluster master URL; the launcher's when omitted")
+    parser.add_argument("--input-bytes", type=int, default=0, help="approximate input size, to size partitions")
+    parser.add_argument("--cores", type=int, default=8, help="task slots in the cluster, to size partitions")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"tallyframe-{args.job}")
+    if args.input_bytes:
+        builder = builder.config(map=cluster_settings(args.input_bytes, args.cores))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()

@@ -41,3 +41,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 512 << 20) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each so a task's
+    share fits executor memory; adaptive execution then coalesces small shuffle partitions
+    (aggregates shuffle only partial rows) and splits skewed join partitions. Broadcasts are
+    left to the checked lookups. Streaming state goes to RocksDB, which keeps large state
+    (stream de-duplication) on local disk instead of the JVM heap. Pass the result to
+    ``SparkSession.builder.config(map=...)`` when the session is created.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(min(partitions, 100_000)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

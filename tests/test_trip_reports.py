@@ -220,3 +220,18 @@ def test_profile_and_column_profile(spark, mid_dir):
         "count(DISTINCT fare_amount) AS distinct_count, count(*) AS row_count FROM taxi_trips",
     )
     assert_same_rows(cols[cols.column == "fare_amount"].reset_index(drop=True), expected)
+
+
+def test_one_pass_summaries_equal_separate_ones(spark, odd_dir):
+    trips = spark.read.parquet(f"{odd_dir}/taxi_trips.parquet")
+    together = ops.summaries_in_one_pass(trips)
+    assert_same_rows(spark_rows(together["agg_by_trip"]), spark_rows(ops.trip_summary(trips)))
+    assert_same_rows(spark_rows(together["agg_by_fare"]), spark_rows(ops.fare_summary(trips)))
+    assert_same_rows(spark_rows(together["agg_by_time"]), spark_rows(ops.hourly_summary(trips)))
+
+
+def test_one_pass_summaries_without_pickup_column(spark, odd_dir):
+    trips = spark.read.parquet(f"{odd_dir}/taxi_trips.parquet").drop("tpep_pickup_datetime")
+    together = ops.summaries_in_one_pass(trips)
+    assert sorted(together) == ["agg_by_fare", "agg_by_trip"]
+    assert_same_rows(spark_rows(together["agg_by_trip"]), spark_rows(ops.trip_summary(trips)))
