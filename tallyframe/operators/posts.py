@@ -60,7 +60,8 @@ def hashtag_counts(posts: DataFrame, text: str = "tweet", label: str = "label")
     tags = hashtags(text)
     occurrence = F.transform(tags, lambda t: F.struct(t.alias("tag"), F.lit(1).alias("o"), F.lit(0).alias("p")))
     presence = F.transform(F.array_distinct(tags), lambda t: F.struct(t.alias("tag"), F.lit(0).alias("o"), F.lit(1).alias("p")))
-    marks = posts.where(F.col(text).isNotNull()).select(
+    # Posts without '#' cannot hold a tag; skipping them saves the regex work.
+    marks = posts.where(F.col(text).contains("#")).select(
         F.col(label).alias("label"), F.explode(F.concat(occurrence, presence)).alias("m")
     )
     return marks.groupBy("label", F.col("m.tag").alias("tag")).agg(
