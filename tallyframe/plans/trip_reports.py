@@ -418,17 +418,25 @@ SELECT c."check", c.rows, c.rows / n.total AS share FROM c, n
 """
 
 
-def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip flagged accepted or with its first failed check.
+def write_quarantine(trips: DataFrame, out: str) -> tuple[str, str]:
+    """Flags every trip and writes them in one pass, partitioned by ``accepted``.
 
-    The flagged trips are written once, partitioned by ``accepted``: the ``accepted=true``
-    folder is the clean table and ``accepted=false`` the quarantine with its reasons.
+    Returns the paths of the clean table (``accepted=true``) and of the quarantine table
+    (``accepted=false``, each row with its first failed check in ``reason``); each path is a
+    Parquet table of its own.
     """
-    flagged = ops.flag_trips(_trips(spark, tables_dir)).select(
-        ops.PICKUP, ops.DROPOFF, "PULocationID", "fare_amount", "total_amount", "accepted", "reason"
-    )
-    path = sink_parquet(flagged, scratch(spark, "trip_quarantine"), partition_by=["accepted"])
-    stored = spark.read.option("basePath", path).parquet(path)
+    flagged = ops.flag_trips(trips)
+    sink_parquet(flagged, out, partition_by=["accepted"])
+    return f"{out}/accepted=true", f"{out}/accepted=false"
+
+
+def trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip flagged accepted or with its first failed check, read back from the clean
+    and quarantine tables."""
+    trips = _trips(spark, tables_dir).select(ops.PICKUP, ops.DROPOFF, "PULocationID", "fare_amount", "total_amount")
+    out = scratch(spark, "trip_quarantine")
+    write_quarantine(trips, out)
+    stored = spark.read.option("basePath", out).parquet(out)
     return stored.select(
         ops.PICKUP, ops.DROPOFF, "PULocationID", "fare_amount", "total_amount", F.col("accepted").cast("boolean"), "reason"
     )
