@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import label_names
 from tallyframe.functions.text import clean_text, hashtags, text_length, words
+from tallyframe.operators.joins import sized_broadcast
 
 
 def label_counts(posts: DataFrame, label: str = "label") -> DataFrame:
@@ -95,3 +96,45 @@ def repeated_post_texts(posts: DataFrame, text: str = "tweet", label: str = "lab
         F.count_distinct(label).alias("labels"),
     )
     return grouped.where(F.col("ids") >= 2).withColumn("conflicting", F.col("labels") > 1)
+
+
+def indicative_words(posts: DataFrame, k: int = 20, min_count: int = 5, text: str = "tweet", label: str = "label") -> DataFrame:
+    """The ``k`` words most indicative of each label, by smoothed log-odds against the rest.
+
+    With ``c`` a word's occurrences in the label, ``C`` in all posts, ``n`` the label's words,
+    ``N`` all words and ``V`` the vocabulary size, the score is
+    ``ln(((c + 1) / (n + V)) / ((C - c + 1) / (N - n + V)))``; words seen fewer than
+    ``min_count`` times in the label are left out. Word counts are partial aggregates; the
+    per-word totals are joined back by word, the per-label totals (one row per label) are
+    broadcast after a size check, and only the two global scalars are collected.
+    """
+    counted = (
+        posts.where(F.col(text).isNotNull())
+        .select(F.col(label).alias("label"), F.explode(words(text)).alias("word"))
+        .groupBy("label", "word")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    per_word = counted.groupBy("word").agg(F.sum("occurrences").alias("__word_total"))
+    per_label = counted.groupBy(F.col("label").alias("__label")).agg(F.sum("occurrences").alias("__label_total"))
+    totals = per_word.agg(F.sum("__word_total").alias("n"), F.count(F.lit(1)).alias("v")).collect()[0]
+    total, vocab = float(totals["n"] or 0), float(totals["v"] or 0)
+    scored = (
+        counted.where(F.col("occurrences") >= min_count)
+        .join(per_word, "word")
+        .join(sized_broadcast(per_label), F.col("label").eqNullSafe(F.col("__label")))
+        .select(
+            "label",
+            "word",
+            "occurrences",
+            F.ln(
+                ((F.col("occurrences") + F.lit(1.0)) / (F.col("__label_total") + F.lit(vocab)))
+                / (
+                    (F.col("__word_total") - F.col("occurrences") + F.lit(1.0))
+                    / (F.lit(total) - F.col("__label_total") + F.lit(vocab))
+                )
+            ).alias("score"),
+        )
+    )
+    order = Window.partitionBy("label").orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("label", F.col("rank").cast("int").alias("rank"), "word", "occurrences", "score")

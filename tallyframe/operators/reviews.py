@@ -125,3 +125,21 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFram
         F.count(F.lit(1)).alias("reviews"),
         F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("approx_reviewers"),
     )
+
+
+# Star ratings of the review feed, one histogram column each.
+STAR_RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
+def rating_histogram(reviews: DataFrame) -> DataFrame:
+    """Per product family: reviews at each star rating (``stars_1`` to ``stars_5``) and others.
+
+    One aggregate with a conditional count per star: the star values are fixed, so no job
+    runs to discover pivot values, and a family holding a large share of the feed costs one
+    partial row per task.
+    """
+    stars = [F.count(F.when(F.col("rating") == F.lit(s), 1)).alias(f"stars_{int(s)}") for s in STAR_RATINGS]
+    listed = F.col("rating").isin(*STAR_RATINGS)
+    return reviews.groupBy("parent_asin").agg(
+        F.count(F.lit(1)).alias("reviews"), *stars, F.count(F.when(~listed | F.col("rating").isNull(), 1)).alias("other_ratings")
+    )

@@ -185,3 +185,25 @@ def dataset_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
 DATASET_INSPECTION_SQL = """
 SELECT label AS value, count(*) AS count FROM posts GROUP BY label ORDER BY count DESC, value ASC NULLS FIRST
 """
+
+
+def indicative_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words most indicative of each label against the other labels."""
+    return ops.indicative_words(_posts(spark, tables_dir))
+
+
+INDICATIVE_WORDS_SQL = f"""
+WITH w AS (SELECT label, unnest(regexp_extract_all(lower({_CLEAN_SQL}), '[a-z]+')) AS word
+           FROM posts WHERE tweet IS NOT NULL),
+c AS (SELECT label, word, count(*) AS n FROM w GROUP BY ALL),
+wt AS (SELECT word, sum(n) AS nw FROM c GROUP BY word),
+lt AS (SELECT label, sum(n) AS nl FROM c GROUP BY label),
+g AS (SELECT CAST(sum(nw) AS DOUBLE) AS total, CAST(count(*) AS DOUBLE) AS vocab FROM wt),
+s AS (SELECT c.label, c.word, c.n,
+             ln(((c.n + 1.0) / (lt.nl + g.vocab)) / ((wt.nw - c.n + 1.0) / (g.total - lt.nl + g.vocab))) AS score
+      FROM c JOIN wt ON wt.word = c.word JOIN lt ON lt.label IS NOT DISTINCT FROM c.label CROSS JOIN g
+      WHERE c.n >= 5),
+r AS (SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY score DESC, word) AS INTEGER) AS rank,
+             word, n AS occurrences, score FROM s)
+SELECT * FROM r WHERE rank <= 20
+"""

@@ -172,3 +172,18 @@ def product_reviewer_components(spark: SparkSession, tables_dir: str) -> DataFra
     comps = graph.connected_components(links)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(F.col("item").alias("parent_asin"), "component", "component_size")
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product family: reviews at each star rating from one to five, and any others."""
+    return ops.rating_histogram(_reviews(spark, tables_dir))
+
+
+RATING_HISTOGRAM_SQL = """
+SELECT parent_asin, count(*) AS reviews,
+       count(*) FILTER (WHERE rating = 1.0) AS stars_1, count(*) FILTER (WHERE rating = 2.0) AS stars_2,
+       count(*) FILTER (WHERE rating = 3.0) AS stars_3, count(*) FILTER (WHERE rating = 4.0) AS stars_4,
+       count(*) FILTER (WHERE rating = 5.0) AS stars_5,
+       count(*) FILTER (WHERE rating IS NULL OR rating NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS other_ratings
+FROM reviews GROUP BY parent_asin
+"""

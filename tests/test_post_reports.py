@@ -24,6 +24,7 @@ REPORTS = {
     "public_column_names": (pr.public_column_names, pr.PUBLIC_COLUMN_NAMES_SQL),
     "hashtag_counts": (pr.hashtag_counts, pr.HASHTAG_COUNTS_SQL),
     "top_words_by_label": (pr.top_words_by_label, pr.TOP_WORDS_BY_LABEL_SQL),
+    "indicative_words": (pr.indicative_words, pr.INDICATIVE_WORDS_SQL),
     "repeated_post_texts": (pr.repeated_post_texts, pr.REPEATED_POST_TEXTS_SQL),
     "preview": (pr.preview, pr.PREVIEW_SQL),
     "dataset_inspection": (pr.dataset_inspection, pr.DATASET_INSPECTION_SQL),
@@ -37,7 +38,7 @@ def test_report_matches_sql(spark, mid_dir, name):
     assert_same_rows(spark_rows(run(spark, mid_dir)), duckdb_frame(mid_dir, sql), ordered=ordered)
 
 
-@pytest.mark.parametrize("name", ["clean_text", "hashtag_counts", "top_words_by_label", "repeated_post_texts", "label_counts"])
+@pytest.mark.parametrize("name", ["clean_text", "hashtag_counts", "top_words_by_label", "indicative_words", "repeated_post_texts", "label_counts"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     run, sql = REPORTS[name]
     assert_same_rows(spark_rows(run(spark, odd_dir)), duckdb_frame(odd_dir, sql))

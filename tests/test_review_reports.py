@@ -18,6 +18,7 @@ REPORTS = {
     "reviewer_activity": (rr.reviewer_activity, rr.REVIEWER_ACTIVITY_SQL),
     "top_values": (rr.top_values, rr.TOP_VALUES_SQL),
     "review_leading_slice": (rr.review_leading_slice, rr.REVIEW_LEADING_SLICE_SQL),
+    "rating_histogram": (rr.rating_histogram, rr.RATING_HISTOGRAM_SQL),
 }
 
 

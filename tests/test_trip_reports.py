@@ -235,3 +235,12 @@ def test_one_pass_summaries_without_pickup_column(spark, odd_dir):
     together = ops.summaries_in_one_pass(trips)
     assert sorted(together) == ["agg_by_fare", "agg_by_trip"]
     assert_same_rows(spark_rows(together["agg_by_trip"]), spark_rows(ops.trip_summary(trips)))
+
+
+def test_nan_distance_and_text_numbers_band_by_value(spark):
+    from tallyframe.functions import distance_band
+
+    df = spark.createDataFrame([(float("nan"),), (-0.0,), (8.0000001,)], "d double")
+    assert [r[0] for r in df.select(distance_band("d")).collect()] == ["Long", "Short", "Long"]
+    text = spark.createDataFrame([("8.5",), ("10",), ("abc",), ("1.5",)], "d string")
+    assert [r[0] for r in text.select(distance_band("d")).collect()] == ["Long", "Long", "Long", "Short"]
