@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import sized_broadcast
+from tallyframe.operators.joins import DEFAULT_BROADCAST_ROWS
 from tallyframe.session import cut_lineage
 
 
@@ -56,6 +56,9 @@ def exact_quantiles(
             (F.sum(F.col(v) * F.col(n)) / F.sum(F.when(F.col(v).isNotNull(), F.col(n)))).alias(mean_name)
         )
     stats = counts.groupBy(*g).agg(*stats_aggs)
+    # Offsets hold at most one row per (range partition, group) slice and targets two rows per
+    # (group, probability); both are shipped whole only when that bound is small.
+    groups = stats.count()
 
     ranged = (
         counts.where(F.col(v).isNotNull())
@@ -63,6 +66,9 @@ def exact_quantiles(
         .withColumn("__pid", F.spark_partition_id())
     )
     ranged = cut_lineage(ranged)
+    slices_bound = groups + ranged.rdd.getNumPartitions()
+    ship_offsets = F.broadcast if slices_bound <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
+    ship_targets = F.broadcast if 2 * len(probs) * groups <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
     slice_totals = ranged.groupBy("__pid", *g).agg(F.sum(n).alias("__slice"))
     by_pid = Window.partitionBy(*g).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
@@ -70,7 +76,7 @@ def exact_quantiles(
         F.col("__pid").alias("__o_pid"),
         F.coalesce(F.sum("__slice").over(by_pid), F.lit(0)).alias("__offset"),
     )
-    offsets = sized_broadcast(offsets)
+    offsets = ship_offsets(offsets)
     on = ranged["__pid"] == offsets["__o_pid"]
     for c in g:
         on = on & ranged[c].eqNullSafe(offsets[f"__o_{c}"])
@@ -92,7 +98,7 @@ def exact_quantiles(
         .withColumn("__k", F.when(F.col("__side") == "lo", F.col("__lo")).otherwise(F.col("__hi")))
         .select(*[F.col(c).alias(f"__t_{c}") for c in g], "__qi", "__pos", "__lo", "__side", "__k")
     )
-    targets = sized_broadcast(targets)
+    targets = ship_targets(targets)
     cond = (targets["__k"] >= placed["__start"]) & (targets["__k"] < placed["__end"])
     for c in g:
         cond = cond & targets[f"__t_{c}"].eqNullSafe(placed[c])
