@@ -105,3 +105,13 @@ def test_global_rank_orders_whole_table(spark):
     ranked = global_rank(df, [F.col("score").desc(), F.col("id").asc()]).collect()
     expected = sorted(range(500), key=lambda i: (-(i % 17), i))
     assert [r.id for r in sorted(ranked, key=lambda r: r["rank"])] == expected
+
+
+def test_cluster_settings_scale_with_input():
+    from tallyframe.session import cluster_settings
+
+    small = cluster_settings(1 << 30, 8)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) > 16_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
