@@ -8,6 +8,8 @@ time inside a daylight-saving gap keeps its written hour. ``date_format`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +75,12 @@ def wall_clock_instant(ts: ColumnOrName) -> Column:
 def instant_wall_clock(ts: ColumnOrName) -> Column:
     """Inverse of ``wall_clock_instant``: the UTC wall clock of an instant, zone-less."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal for a wall-clock time.
+
+    A plain ``datetime`` literal becomes a zoned timestamp, and comparing it with a zone-less
+    column shifts one side by the session time zone; this literal compares as written.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

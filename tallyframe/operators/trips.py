@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import distance_band, fare_band
-from tallyframe.functions.time import date_key, duration_minutes, hour_of_day, month_key
+from tallyframe.functions.time import date_key, duration_minutes, hour_of_day, month_key, wall_clock
 from tallyframe.operators.columns import require_columns, with_time_parts
 from tallyframe.operators.joins import lookup_join
 from tallyframe.operators.quantiles import exact_quantiles
@@ -261,7 +261,7 @@ def weekly_hour_profile(trips: DataFrame, start: dt.datetime = SPAN_START, end:
     (bounded by its length), and left-joined to the 168-row aggregate of the trips.
     """
     spark = trips.sparkSession
-    in_span = trips.where((F.col(PICKUP) >= F.lit(start)) & (F.col(PICKUP) < F.lit(end)))
+    in_span = trips.where((F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end)))
     day = F.col(PICKUP).cast("date")
     agg = in_span.groupBy(
         (F.weekday(day) + 1).cast("int").alias("weekday"), hour_of_day(PICKUP).alias("hour")
@@ -385,7 +385,7 @@ def quality_checks(start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END)
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     return [
         ("null_pickup", pickup.isNull()),
-        ("pickup_outside_span", pickup.isNotNull() & ((pickup < F.lit(start)) | (pickup >= F.lit(end)))),
+        ("pickup_outside_span", pickup.isNotNull() & ((pickup < wall_clock(start)) | (pickup >= wall_clock(end)))),
         ("dropoff_before_pickup", pickup.isNotNull() & dropoff.isNotNull() & (dropoff < pickup)),
         ("negative_fare", _num("fare_amount") < 0),
         ("zero_distance", _num("trip_distance") == 0),
@@ -424,7 +424,7 @@ def quarantine_reason(start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_E
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     ordered = [
         ("null_pickup", pickup.isNull()),
-        ("pickup_outside_span", (pickup < F.lit(start)) | (pickup >= F.lit(end))),
+        ("pickup_outside_span", (pickup < wall_clock(start)) | (pickup >= wall_clock(end))),
         ("dropoff_before_pickup", dropoff.isNotNull() & (dropoff < pickup)),
         ("negative_fare", _num("fare_amount") < 0),
         ("null_fare", F.col("fare_amount").isNull()),

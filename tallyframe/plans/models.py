@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.time import wall_clock
 from tallyframe.operators import learn
 from tallyframe.operators.trips import SPAN_END, SPAN_START
 from tallyframe.session import scratch, table
@@ -73,7 +74,7 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly pickups per zone forecast for the day after the last in-span pickup date."""
     trips = table(spark, tables_dir, "taxi_trips")
     pickup = F.col("tpep_pickup_datetime")
-    last = trips.where((pickup >= F.lit(SPAN_START)) & (pickup < F.lit(SPAN_END))).agg(
+    last = trips.where((pickup >= wall_clock(SPAN_START)) & (pickup < wall_clock(SPAN_END))).agg(
         F.max(pickup.cast("date"))
     ).collect()[0][0]
     as_of = last if last is not None else (SPAN_END - dt.timedelta(days=1)).date()

@@ -244,3 +244,15 @@ def test_nan_distance_and_text_numbers_band_by_value(spark):
     assert [r[0] for r in df.select(distance_band("d")).collect()] == ["Long", "Short", "Long"]
     text = spark.createDataFrame([("8.5",), ("10",), ("abc",), ("1.5",)], "d string")
     assert [r[0] for r in text.select(distance_band("d")).collect()] == ["Long", "Long", "Long", "Short"]
+
+
+@pytest.mark.parametrize("report", ["trip_quality_report", "weekly_hour_profile", "trip_quarantine"])
+def test_span_checks_ignore_the_session_time_zone(spark, small_dir, report):
+    run = REPORTS[report][0] if report in REPORTS else getattr(tr, report)
+    utc = spark_rows(run(spark, small_dir))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = spark_rows(run(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(local, utc)
