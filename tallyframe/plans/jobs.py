@@ -99,6 +99,9 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_csv(spark, path).select("id", "label", "tweet")
 
 
+CSV_ROUND_TRIP_SQL = "SELECT CAST(id AS VARCHAR) AS id, label, tweet FROM posts"
+
+
 def jsonl_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews written as JSON Lines and read back with the source schema."""
     reviews = table(spark, tables_dir, "reviews")
@@ -106,6 +109,9 @@ def jsonl_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_jsonl(spark, path, schema=reviews.schema).select(*reviews.columns)
 
 
+JSONL_ROUND_TRIP_SQL = "SELECT * FROM reviews"
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["clean-text", "raw-text", "reviews-to-parquet"])

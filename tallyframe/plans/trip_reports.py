@@ -530,3 +530,20 @@ SELECT month, VendorID, count(*) AS trips, count(mph) AS timed_trips, avg(mph) A
        CASE WHEN count(mph) > 0 THEN (count(*) FILTER (WHERE mph > 80)) / count(mph) END AS fast_share
 FROM t GROUP BY ALL
 """
+
+
+# Columns of the trip table, in stored order.
+TRIP_COLUMNS = (
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID",
+    "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    "cbd_congestion_fee",
+)
+
+NORMALIZE_NAMES_SQL = "SELECT " + ", ".join(f'"{c}" AS "{c.lower()}"' for c in TRIP_COLUMNS) + " FROM taxi_trips"
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE "{c}" IS NULL) AS null_count, """
+    f"""count(DISTINCT "{c}") AS distinct_count, count(*) AS row_count FROM taxi_trips"""
+    for c in TRIP_COLUMNS
+)
