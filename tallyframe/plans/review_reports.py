@@ -187,3 +187,11 @@ SELECT parent_asin, count(*) AS reviews,
        count(*) FILTER (WHERE rating IS NULL OR rating NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS other_ratings
 FROM reviews GROUP BY parent_asin
 """
+
+
+PRODUCT_REVIEWER_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT parent_asin AS a, user_id AS u FROM reviews),
+linked AS (SELECT DISTINCT x.a AS a, y.a AS b FROM e x JOIN e y ON x.u = y.u),
+reach(a, b) AS (SELECT a, b FROM linked UNION SELECT r.a, l.b FROM reach r JOIN linked l ON r.b = l.a)
+SELECT a AS parent_asin, min(b) AS component, count(DISTINCT b) AS component_size FROM reach GROUP BY a
+"""

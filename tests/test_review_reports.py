@@ -19,6 +19,7 @@ REPORTS = {
     "top_values": (rr.top_values, rr.TOP_VALUES_SQL),
     "review_leading_slice": (rr.review_leading_slice, rr.REVIEW_LEADING_SLICE_SQL),
     "rating_histogram": (rr.rating_histogram, rr.RATING_HISTOGRAM_SQL),
+    "product_reviewer_components": (rr.product_reviewer_components, rr.PRODUCT_REVIEWER_COMPONENTS_SQL),
 }
 
 
