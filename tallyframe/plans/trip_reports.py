@@ -547,3 +547,18 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""count(DISTINCT "{c}") AS distinct_count, count(*) AS row_count FROM taxi_trips"""
     for c in TRIP_COLUMNS
 )
+
+
+PROFILE_TABLE_SQL = """
+WITH expected(name) AS (VALUES ('passenger_count'), ('trip_distance'), ('fare_amount'), ('total_revenue')),
+cols AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'taxi_trips'),
+n AS (SELECT count(*) AS row_count FROM taxi_trips)
+SELECT column_name AS "column",
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS dtype,
+       true AS present, column_name IN (SELECT name FROM expected) AS expected, n.row_count
+FROM cols, n
+UNION ALL
+SELECT name, CAST(NULL AS VARCHAR), false, true, n.row_count
+FROM expected, n WHERE name NOT IN (SELECT column_name FROM cols)
+"""

@@ -45,6 +45,9 @@ REPORTS = {
     "dedupe_trips": (tr.dedupe_trips, tr.DEDUPE_TRIPS_SQL),
     "row_count": (tr.row_count, tr.ROW_COUNT_SQL),
     "trip_speed_outliers": (tr.trip_speed_outliers, tr.TRIP_SPEED_OUTLIERS_SQL),
+    "normalize_names": (tr.normalize_names, tr.NORMALIZE_NAMES_SQL),
+    "column_profile": (tr.column_profile, tr.COLUMN_PROFILE_SQL),
+    "profile_table": (tr.profile_table, tr.PROFILE_TABLE_SQL),
 }
 
 
