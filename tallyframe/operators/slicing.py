@@ -66,14 +66,18 @@ def at_or_before_typed(df: DataFrame, order_by: Sequence[str], cutoff: tuple):
 def global_rank(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
     """Adds a 1-based position over the whole table in ``order`` (Column sort expressions).
 
-    Rows are range-partitioned by the order and checkpointed; per-partition counts give each
-    partition its offset, and a ``row_number`` inside each partition completes the position.
-    No task ever holds more than one range partition.
+    Rows are range-partitioned by the order and checkpointed; the per-partition row counts
+    (one scalar per partition) give each partition its offset, and a ``row_number`` inside
+    each partition completes the position. No task ever holds more than one range partition.
     """
+    spark = df.sparkSession
     ranged = cut_lineage(df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()))
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    sizes = sorted((r["__pid"], r["n"]) for r in ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, before = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, before))
+        before += n
+    table = spark.createDataFrame(offsets, "__pid int, __offset long")
     inside = Window.partitionBy("__pid").orderBy(*order)
-    placed = ranged.join(F.broadcast(offsets), "__pid")
+    placed = ranged.join(F.broadcast(table), "__pid")
     return placed.withColumn(name, (F.col("__offset") + F.row_number().over(inside)).cast("int")).drop("__pid", "__offset")

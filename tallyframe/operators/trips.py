@@ -188,17 +188,18 @@ def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def payment_tip_summary(trips: DataFrame) -> DataFrame:
     """Per payment type: trips, share of all trips, tip total and mean tip on positive fares.
 
-    The table total is the sum over the (few) payment-type groups, so no second scan runs.
+    The table's row count is a scalar (a column-free count, which Parquet answers from file
+    footers), so the share needs no window over all groups.
     """
     fare = _num("fare_amount")
+    total = trips.count()
     agg = trips.groupBy("payment_type").agg(
         _rows().alias("trips"),
         F.sum(_num("tip_amount")).alias("tip_total"),
         F.avg(F.when(fare > 0, _num("tip_amount"))).alias("avg_tip_on_paid"),
     )
-    total = F.sum("trips").over(Window.partitionBy())
     return agg.select(
-        "payment_type", "trips", (F.col("trips") / total).alias("trip_share"), "tip_total", "avg_tip_on_paid"
+        "payment_type", "trips", (F.col("trips") / F.lit(float(total))).alias("trip_share"), "tip_total", "avg_tip_on_paid"
     )
 
 
@@ -362,12 +363,12 @@ def busy_zones(trips: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Pickup zones holding at least ``threshold`` of all trips, with their trip counts.
 
     Counting per zone is one partial aggregate (one row per zone per task), so exact counts
-    cost no more than a frequency sketch would; the total is the sum over the zone rows.
+    cost no more than a frequency sketch would; the total is a column-free count, which
+    Parquet answers from file footers.
     """
+    total = trips.count()
     per_zone = trips.groupBy("PULocationID").agg(_rows().alias("approx_trips"))
-    with_total = per_zone.withColumn("__total", F.sum("approx_trips").over(Window.partitionBy()))
-    busy = with_total.where(F.col("approx_trips") >= F.lit(threshold) * F.col("__total"))
-    return busy.select("PULocationID", "approx_trips")
+    return per_zone.where(F.col("approx_trips") >= F.lit(threshold * total))
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
