@@ -123,6 +123,7 @@ def top_values(df: DataFrame, col: str, k: int = 20) -> DataFrame:
     counts = df.groupBy(F.col(col)).agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), F.col(col).asc_nulls_first()]
     top = counts.orderBy(*order).limit(k)
+    # Positions are numbered over the k rows the limit keeps, never over the whole table.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), col, "count")
 
 

@@ -36,6 +36,7 @@ def top_reviewed_products(reviews: DataFrame, k: int = 20) -> DataFrame:
     )
     order = [F.col("reviews").desc(), F.col("parent_asin").asc_nulls_first()]
     top = per_family.orderBy(*order).limit(k)
+    # Positions are numbered over the k rows the limit keeps, never over the whole table.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "parent_asin", "reviews", "avg_rating"
     )

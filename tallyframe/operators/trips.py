@@ -301,6 +301,7 @@ def top_routes(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     )
     order = [F.col("trips").desc(), F.col("PULocationID").asc_nulls_first(), F.col("DOLocationID").asc_nulls_first()]
     top = routes.orderBy(*order).limit(k)
+    # Positions are numbered over the k rows the limit keeps, never over the whole table.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     named = lookup_join(ranked, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"})
     named = lookup_join(named, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"})
