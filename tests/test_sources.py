@@ -147,3 +147,10 @@ def test_export_reads_all_parts_and_skips_absent(spark, folder):
     assert got == {"many": (True, 25), "one": (True, 3), "gone": (False, None)}
     assert len([p for p in os.listdir(f"{dest}/many") if p.endswith(".csv")]) == 1
     assert spark.read.parquet(f"{src}/many").count() == 25
+
+
+def test_period_template_expands_and_keeps_each_period_once():
+    from tallyframe.sources.ingest import sources_for_periods
+
+    got = sources_for_periods("raw/yellow_tripdata_{period}.parquet", ["2026-01", "2026-02", "2026-01"])
+    assert got == {"2026-01": "raw/yellow_tripdata_2026-01.parquet", "2026-02": "raw/yellow_tripdata_2026-02.parquet"}
