@@ -30,12 +30,17 @@ def post_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("id", "label", "p_positive")
 
 
+# Residuals larger than this many root-mean-square training errors are flagged for review.
+ANOMALY_RMSE_MULTIPLE = 3.0
+
+
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learns fares from plausible trips and scores every trip with complete inputs.
 
-    Returns each scored trip with its predicted fare and residual; ``in_training`` marks the
-    80% sample used to fit, so review can focus on the rest. Large residuals are candidates
-    for fare anomaly review.
+    Returns each scored trip with its predicted fare, its residual, the residual in units of
+    the training root-mean-square error (``anomaly_score``) and ``is_anomaly`` when that
+    exceeds three; ``in_training`` marks the 80% sample used to fit, so review can focus on
+    the rest.
     """
     trips = learn.fare_features(table(spark, tables_dir, "taxi_trips")).withColumn("__u", F.rand(seed=11))
     in_training = learn.plausible_fare() & (F.col("__u") < 0.8)
@@ -43,7 +48,11 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = trips
     for c in learn.FARE_INPUTS:
         complete = complete.where(F.col(c).isNotNull())
-    scored = model.transform(complete.withColumn("in_training", in_training))
+    scored = model.transform(complete.withColumn("in_training", in_training)).withColumn(
+        "residual", F.col("fare_amount") - F.col("prediction")
+    )
+    rmse = scored.where("in_training").agg(F.sqrt(F.avg(F.col("residual") * F.col("residual")))).collect()[0][0]
+    score = F.abs(F.col("residual")) / F.lit(rmse) if rmse else F.lit(None).cast("double")
     return scored.select(
         "tpep_pickup_datetime",
         "PULocationID",
@@ -52,7 +61,9 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "duration_minutes",
         "fare_amount",
         F.col("prediction").alias("predicted_fare"),
-        (F.col("fare_amount") - F.col("prediction")).alias("residual"),
+        "residual",
+        score.alias("anomaly_score"),
+        F.coalesce(score > F.lit(ANOMALY_RMSE_MULTIPLE), F.lit(False)).alias("is_anomaly"),
         "in_training",
     )
 

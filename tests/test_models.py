@@ -37,6 +37,9 @@ def test_fare_model_beats_the_mean_on_unseen_trips(spark, mid_dir):
         F.avg(F.abs("residual")).alias("model"), F.avg(F.abs(F.col("fare_amount") - F.lit(mean))).alias("mean")
     ).collect()[0]
     assert err.model < 0.5 * err.mean
+    flagged = scored.where("is_anomaly").count() / scored.count()
+    assert 0.0 < flagged < 0.05
+    assert scored.where("is_anomaly AND anomaly_score <= 3").count() == 0
 
 
 def test_rating_model_beats_the_mean_on_held_out_reviews(spark, mid_dir):
