@@ -1,4 +1,4 @@
-"""Trip reports against their SQL statements, edge-case fixtures and laws."""
+"""Trip reports against their SQL statements, hand-written edge cases and laws."""
 
 from __future__ import annotations
 
