@@ -31,12 +31,15 @@ def lookup_join(
     """Left-joins selected lookup columns onto ``facts``; every fact row is kept exactly once.
 
     ``columns`` maps lookup column names to output names. The lookup is reduced to its key and
-    those columns and de-duplicated on the key (first row per key wins), so a repeated key in
-    the lookup can never multiply fact rows.
+    those columns, one row per key (the smallest, so the choice never depends on the run), so
+    a repeated key in the lookup can never multiply fact rows.
     """
     key_alias = f"__lookup_{lookup_key}"
-    side = lookup.select(
-        F.col(lookup_key).alias(key_alias), *[F.col(src).alias(dst) for src, dst in columns.items()]
-    ).dropDuplicates([key_alias])
+    picked = F.min(F.struct(*[F.col(src).alias(dst) for src, dst in columns.items()])).alias("__row")
+    side = (
+        lookup.groupBy(F.col(lookup_key).alias(key_alias))
+        .agg(picked)
+        .select(key_alias, *[F.col(f"__row.{dst}").alias(dst) for dst in columns.values()])
+    )
     side = sized_broadcast(side, max_rows)
     return facts.join(side, facts[fact_key] == side[key_alias], "left").drop(key_alias)
