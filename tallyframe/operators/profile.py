@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
+    ByteType,
+    DateType,
     DoubleType,
     FloatType,
+    IntegerType,
     LongType,
     MapType,
+    ShortType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 log = logging.getLogger(__name__)
@@ -76,38 +83,51 @@ def profile_table(df: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _comparable_text(df: DataFrame, name: str) -> Column:
-    """The column as text that is equal exactly when the values are equal.
+def _typed_slots(df: DataFrame, name: str) -> tuple[Column, Column, Column]:
+    """The column as one of three typed slots ``(long, double, text)``, the other two NULL.
 
-    Doubles compare by value, so -0.0 is folded into 0.0 (NaN stays one value); nested values
-    are rendered as JSON; everything else uses its canonical cast to string.
+    Integral, boolean, date and timestamp values go to the long slot (timestamps as
+    microseconds of their wall clock), floating values to the double slot (Spark's grouping
+    folds -0.0 into 0.0 and keeps NaN one value), everything else to the text slot, nested
+    values as JSON. Equal slots mean equal values, and no number is formatted as text.
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
+    none_long, none_double, none_text = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType, BooleanType)):
+        return c.cast("long"), none_double, none_text
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("long"), none_double, none_text
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c), none_double, none_text
+    if isinstance(dtype, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c), none_double, none_text
     if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+        return none_long, c.cast("double"), none_text
     if isinstance(dtype, (ArrayType, MapType, StructType)):
-        return F.when(c.isNotNull(), F.to_json(F.struct(c)))
-    return c.cast("string")
+        return none_long, none_double, F.when(c.isNotNull(), F.to_json(F.struct(c)))
+    return none_long, none_double, c.cast("string")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count, exact distinct non-NULL count and the table's row count.
 
-    One scan emits a narrow ``(column index, value as text)`` pair per cell; a first aggregate
-    collapses equal pairs inside each task before the shuffle, a second counts per column.
-    The keys stay two fields wide however many columns the table has.
+    One scan emits a narrow ``(column index, typed value)`` cell per value; a first aggregate
+    collapses equal cells inside each task before the shuffle, a second counts per column.
+    The keys stay four fields wide however many columns the table has.
     """
     names = df.columns
-    cells = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("i"), _comparable_text(df, n).alias("v")) for i, n in enumerate(names)])
-        ).alias("cell")
-    ).select("cell.i", "cell.v")
-    per_value = cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    cells = []
+    for i, n in enumerate(names):
+        lv, dv, sv = _typed_slots(df, n)
+        cells.append(
+            F.struct(F.lit(i).alias("i"), F.col(n).isNull().alias("z"), lv.alias("l"), dv.alias("d"), sv.alias("s"))
+        )
+    exploded = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    per_value = exploded.groupBy("i", "z", "l", "d", "s").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("i").agg(
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("v").alias("distinct_count"),
+        F.coalesce(F.sum(F.when(F.col("z"), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count(F.when(~F.col("z"), F.lit(1))).alias("distinct_count"),
         F.sum("n").cast("long").alias("row_count"),
     )
     labels = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1)
