@@ -114,7 +114,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     One scan emits a narrow ``(column index, typed value)`` cell per value; a first aggregate
     collapses equal cells inside each task before the shuffle, a second counts per column.
-    The keys stay four fields wide however many columns the table has.
+    The keys stay five fields wide however many columns the table has.
     """
     names = df.columns
     cells = []
