@@ -53,3 +53,14 @@ def test_per_label_ranking_limits_before_the_shuffle(spark, mid_dir):
 def test_zone_lookup_is_broadcast(spark, mid_dir):
     plan = _plan(trip_reports.zone_hourly_demand(spark, mid_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_daily_summaries_share_one_scan(spark, mid_dir):
+    from tallyframe.operators.trips import summaries_in_one_pass
+
+    trips = spark.read.parquet(f"{mid_dir}/taxi_trips.parquet")
+    together = summaries_in_one_pass(trips)
+    # The three summaries read one checkpoint of the combined aggregate, not the trip table.
+    for df in together.values():
+        plan = _plan(df)
+        assert "taxi_trips.parquet" not in plan and "FileScan" not in plan
