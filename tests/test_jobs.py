@@ -62,3 +62,15 @@ def test_text_jobs_from_csv(spark):
     raw = {r.label: (r.tweet_count, r.avg_tweet_length) for r in raw_text_job(spark, src, f"{base}/raw").collect()}
     assert raw == {"0": (1, 28.0), "1 ": (1, 5.0), "1": (1, 0.0), None: (1, None)}
     assert len([f for f in os.listdir(f"{base}/raw/label_count") if f.endswith(".csv")]) == 1
+
+
+def test_command_line_clean_text_job(spark):
+    from tallyframe.plans.jobs import main
+
+    base = tempfile.mkdtemp(prefix="run-")
+    # Made-up posts as a CSV file with a header.
+    with open(os.path.join(base, "posts.csv"), "w") as f:
+        f.write('id,label,tweet\n1,0,"Nice day http://a.b/c #sunny"\n2,1,"can\'t  wait"\n3,,\n')
+    main(["clean-text", "--input", os.path.join(base, "posts.csv"), "--output", os.path.join(base, "out")])
+    got = {r.label: r.avg_tweet_length for r in spark.read.parquet(os.path.join(base, "out")).collect()}
+    assert got == {"0": 14.0, "1": 9.0, None: None}
