@@ -1,0 +1,39 @@
+"""Positions of rows within groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyframe.operators.joins import sized_broadcast
+from tallyframe.session import cut_lineage
+
+_PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above the row number
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str = "rank") -> DataFrame:
+    """Adds the 0-based position of each row among the rows of its group, in ``order``.
+
+    A group may hold most of the table: the rows are range-partitioned by group and order, so
+    that a large group spreads over many tasks, and each partition's rows are counted on from
+    the partitions before it. Null groups are groups like any other. Rows that tie in every
+    column take their input order. The result is checkpointed.
+    """
+    keys = [*[F.col(c) for c in group], *[F.col(c) if isinstance(c, str) else c for c in order], F.col("__row")]
+    sorted_rows = df.withColumn("__row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = cut_lineage(
+        sorted_rows.drop("__row")
+        .withColumn("__place", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__place", _PART_SHIFT))
+    )
+    starts = placed.groupBy(*group, "__part").agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    starts = starts.select(*[F.col(c).alias(f"__{c}") for c in group], F.col("__part").alias("__from"), "__first", "__before")
+    same = F.col("__part") == F.col("__from")
+    for column in group:
+        same &= F.col(column).eqNullSafe(F.col(f"__{column}"))
+    ranked = placed.join(sized_broadcast(starts), same)
+    return ranked.select(*df.columns, (F.col("__place") - F.col("__first") + F.col("__before")).alias(name))
