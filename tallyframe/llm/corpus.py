@@ -34,7 +34,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     text that matches their own length.
     """
     cleaned = remove_repeats(docs).where(F.size("spans") > 0).groupBy("doc_id", "n_bytes").agg(F.min("kept").alias("kept"))
-    cleaned = cleaned.select(F.col("doc_id").alias("__id"), F.col("n_bytes").alias("__bytes"), F.decode("kept", F.lit("UTF-8")).alias("__kept"))
+    cleaned = cleaned.select(F.col("doc_id").alias("__id"), F.col("n_bytes").alias("__bytes"), F.decode("kept", "UTF-8").alias("__kept"))
     same = docs["doc_id"].eqNullSafe(F.col("__id")) & (F.octet_length("text") == F.col("__bytes"))
     text = F.coalesce("__kept", "text")
     changed = docs.join(cleaned, same, "left").withColumns(
