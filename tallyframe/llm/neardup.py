@@ -34,6 +34,9 @@ SMALL_SET = 8
 # Standard errors that an estimate may lie below the wanted similarity.
 ESTIMATE_WIDTH = 4.5
 
+# Bits of a parity sketch. Larger sets are thinned until about as many hashes are left.
+PARITY_BITS = 1024
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VISIBLE = ~member_table(BLANKS)
@@ -52,8 +55,31 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.n
     return found[new], np.searchsorted(owner[new], np.arange(len(bounds)))
 
 
+def parity_level(sizes: np.ndarray) -> np.ndarray:
+    """How often a set of each size is halved before its parity is taken."""
+    return np.ceil(np.log2(np.maximum(sizes / PARITY_BITS, 1.0))).astype(np.int64)
+
+
+def parity_sketches(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For every set two rows of bits, for its own level and the next one.
+
+    A bit tells whether an odd number of the set's hashes fall on it. Elements that two sets
+    share cancel out when their bits are compared, so only the difference counts.
+    """
+    sizes = np.diff(at)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    level = parity_level(sizes)[owner]
+    rows = []
+    for step in (0, 1):
+        thinned = (hashes >> np.uint64(10)) & ((np.uint64(1) << (level + step).astype(np.uint64)) - np.uint64(1)) == 0
+        place = owner[thinned] * PARITY_BITS + (hashes[thinned] & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+        odd = np.bincount(place, minlength=len(sizes) * PARITY_BITS).astype(np.uint8) & 1
+        rows.append(np.packbits(odd.reshape(len(sizes), PARITY_BITS), axis=1))
+    return np.concatenate(rows, axis=1)
+
+
 def sketch_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the shingle set, and the ``sketch``."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the shingle set, its ``sketch`` and ``parity``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,11 +99,12 @@ def sketch_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                         pa.array(sizes),
                         pa.array([row.tobytes() for row in prints], pa.binary()),
                         pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges_), pa.py_buffer(raw)]),
+                        pa.array([row.tobytes() for row in parity_sketches(hashes, at)], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "fingerprint", "sketch"],
+                    names=["doc_id", "n_shingles", "fingerprint", "sketch", "parity"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, sketch binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, sketch binary, parity binary")
 
 
 def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,33 +218,34 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 
 
 def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Members of one list that are not connected yet but share enough retained values."""
-    order = np.argsort(rows["id"].to_numpy(), kind="stable")
-    ids, component, sizes, part = (rows[c].to_numpy()[order] for c in ("id", "component", "n", "part"))
+    """Members of one list that are not connected yet and differ little enough by their parity sketches."""
+    ids, component, sizes, part = (rows[c].to_numpy() for c in ("id", "component", "n", "part"))
+    bits = np.unpackbits(np.frombuffer(b"".join(rows["parity"].to_pylist()), dtype=np.uint8)).reshape(len(ids), 2, PARITY_BITS)
     first, second = rows["i"][0].as_py(), rows["j"][0].as_py()
-    sketches = rows["sketch"].to_pylist()
-    sketches = [np.frombuffer(sketches[k], dtype=np.uint64) for k in order]
-    lengths = np.array([len(s) for s in sketches])
-    _, value, counts = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-    common = counts > 1
-    column = np.cumsum(common) - 1
-    shown = common[value]
-    matrix = np.zeros((len(ids), int(common.sum())), dtype=np.float32)
-    matrix[np.repeat(np.arange(len(ids)), lengths)[shown], column[value[shown]]] = 1.0
-    # Two sketches hold at least as many common values as the sketch of their union does.
-    retained = np.minimum(lengths, SKETCH)
-    wanted = percent / 100
-    least = (wanted - ESTIMATE_WIDTH * np.sqrt(wanted * (1 - wanted) / retained)) * retained
-    found_a, found_b = [], []
-    for low in range(0, len(ids), 512):
-        rows_ = slice(low, low + 512)
-        near = matrix[rows_] @ matrix.T >= np.maximum(least[rows_, None], least[None, :])
-        near &= component[rows_, None] != component[None, :]
-        near &= 100 * np.minimum(sizes[rows_, None], sizes[None, :]) >= percent * np.maximum(sizes[rows_, None], sizes[None, :])
-        near &= (part[rows_, None] == first) & (part[None, :] == second)
-        a, b = np.nonzero(near)
-        found_a.append(ids[a + low])
-        found_b.append(ids[b])
+    levels = parity_level(sizes)
+    found_a, found_b = [ids[:0]], [ids[:0]]
+    for level in np.unique(levels):
+        # A pair is compared on the level of its larger set.
+        use = np.flatnonzero((levels == level) | (levels == level - 1))
+        signs = np.where(bits[use, level - levels[use]], np.float32(-1), np.float32(1))
+        n, own, at, top = sizes[use], component[use], part[use], levels[use] == level
+        for low in range(0, len(use), 512):
+            here = slice(low, low + 512)
+            agree = signs[here] @ signs.T / PARITY_BITS
+            total = (n[here, None] + n[None, :]) / 2.0**level
+            allowed = total * (100 - percent) / (100 + percent)
+            # Agreement falls as exp(-2 d / bits) with the difference d; the spread adds thinning.
+            expected = np.exp(-2 * allowed / PARITY_BITS)
+            noise = np.maximum(1 - expected**2 * (1 + 4 * allowed / PARITY_BITS), 0) / PARITY_BITS
+            if level:
+                noise = noise + allowed * (2 * expected / PARITY_BITS) ** 2
+            near = agree >= expected - ESTIMATE_WIDTH * np.sqrt(noise) - 4.0 / PARITY_BITS
+            near &= (own[here, None] != own[None, :]) & (top[here, None] | top[None, :])
+            near &= 100 * np.minimum(n[here, None], n[None, :]) >= percent * np.maximum(n[here, None], n[None, :])
+            near &= (at[here, None] == first) & (at[None, :] == second)
+            a, b = np.nonzero(near)
+            found_a.append(ids[use[a + low]])
+            found_b.append(ids[use[b]])
     a, b = np.concatenate(found_a), np.concatenate(found_b)
     return np.minimum(a, b), np.maximum(a, b)
 
@@ -239,11 +267,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     Equal sets are merged first. Each inverted list then links its members to its smallest one,
     which connects groups of copies without listing their pairs. Only members that are still
-    apart are compared with each other, by their sketches and in parts of bounded size.
+    apart are compared with each other, by parity sketches and in parts of bounded size.
     """
     sketched = cut_lineage(sketch_documents(docs, words))
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
+    classes = filled.groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
     classes = cut_lineage(classes.withColumnRenamed("n_shingles", "n"))
     sketches = classes.select("id", "n", "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -261,7 +289,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     apart = placed.join(lists, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     apart = apart.select("key", "id", "component", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    apart = apart.join(sketches, "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    apart = apart.join(classes.select("id", "n", "parity"), "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_groups(batches, ["key", "i", "j"]):
@@ -269,13 +297,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             if len(a):
                 yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    rest = cut_lineage(apart.mapInArrow(compare, "a long, b long").distinct()).join(spokes, ["a", "b"], "left_anti")
+    rest = cut_lineage(apart.mapInArrow(compare, "a long, b long").distinct())
     edges = edges.union(confirm_pairs(rest, sketches, texts, words, percent))
     groups = _graph(edges)
 
     named = classes.select(F.col("n").alias("n_shingles"), "fingerprint", "id").join(groups, "id", "left")
     named = named.select("n_shingles", "fingerprint", F.coalesce("component", "id").alias("component"))
-    result = sketched.drop("sketch").join(named, ["n_shingles", "fingerprint"], "left")
+    result = sketched.drop("sketch", "parity").join(named, ["n_shingles", "fingerprint"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     result = result.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
