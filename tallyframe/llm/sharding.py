@@ -32,7 +32,10 @@ def assign_slots(slot_bytes: dict[int, int], shards: int) -> dict[int, int]:
 
 
 def rebalance_slots(mapping: dict[int, int], slot_bytes: dict[int, int], shards: int) -> dict[int, int]:
-    """An edited map for changed sizes or more shards; only slots that even out the loads move."""
+    """An edited map for changed sizes or more shards; few slots move.
+
+    Slots leave the heaviest shard for the lightest until loads differ by a slot at most.
+    """
     edited = {slot: mapping.get(slot, 0) for slot in slot_bytes}
     members: list[dict[int, int]] = [{} for _ in range(shards)]
     for slot, shard in edited.items():
@@ -42,7 +45,7 @@ def rebalance_slots(mapping: dict[int, int], slot_bytes: dict[int, int], shards:
         heavy, light = loads.index(max(loads)), loads.index(min(loads))
         gap = loads[heavy] - loads[light]
         fitting = [(size, slot) for slot, size in members[heavy].items() if 0 < size < gap]
-        if not fitting:
+        if not fitting or gap <= max(members[heavy].values()):
             return edited
         size, slot = min(fitting, key=lambda item: (abs(gap / 2 - item[0]), item[1]))
         members[light][slot] = members[heavy].pop(slot)
