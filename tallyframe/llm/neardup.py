@@ -190,6 +190,9 @@ def confirm_pairs(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words
 # Members of one inverted list that a task compares at a time.
 LIST_PART = 3_000
 
+# A pair is reported by the first list that holds both; so many of a member's lists are looked at.
+FIRST_LISTS = 16
+
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Groups of a sorted partition, each whole, whatever the batches it arrives in."""
@@ -223,6 +226,11 @@ def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     bits = np.unpackbits(np.frombuffer(b"".join(rows["parity"].to_pylist()), dtype=np.uint8)).reshape(len(ids), 2, PARITY_BITS)
     first, second = rows["i"][0].as_py(), rows["j"][0].as_py()
     levels = parity_level(sizes)
+    held = rows["lists"].combine_chunks()
+    counts = np.diff(held.offsets.to_numpy())
+    lists = np.tile(np.arange(len(ids))[:, None] - (1 << 62), (1, FIRST_LISTS))
+    lists[np.arange(FIRST_LISTS) < counts[:, None]] = held.flatten().to_numpy()
+    lists = np.where(lists < rows["key"][0].as_py(), lists, np.arange(len(ids))[:, None] - (1 << 62))
     found_a, found_b = [ids[:0]], [ids[:0]]
     for level in np.unique(levels):
         # A pair is compared on the level of its larger set.
@@ -244,8 +252,12 @@ def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
             near &= 100 * np.minimum(n[here, None], n[None, :]) >= percent * np.maximum(n[here, None], n[None, :])
             near &= (at[here, None] == first) & (at[None, :] == second)
             a, b = np.nonzero(near)
-            found_a.append(ids[use[a + low]])
-            found_b.append(ids[use[b]])
+            a, b = use[a + low], use[b]
+            new = np.ones(len(a), dtype=bool)
+            for shift in range(FIRST_LISTS):
+                new &= (lists[a] != np.roll(lists, shift, axis=1)[b]).all(axis=1)
+            found_a.append(ids[a[new]])
+            found_b.append(ids[b[new]])
     a, b = np.concatenate(found_a), np.concatenate(found_b)
     return np.minimum(a, b), np.maximum(a, b)
 
@@ -287,9 +299,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
     lists = lists.where("low < high").select("key", F.ceil(F.col("size") / LIST_PART).cast("int").alias("parts"))
     apart = placed.join(lists, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    filed = apart.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("key")), 1, FIRST_LISTS).alias("lists"))
     apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     apart = apart.select("key", "id", "component", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    apart = apart.join(classes.select("id", "n", "parity"), "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    apart = apart.join(classes.select("id", "n", "parity").join(filed, "id"), "id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_groups(batches, ["key", "i", "j"]):
