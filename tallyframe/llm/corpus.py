@@ -30,17 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds; ``n_chars`` follows the text.
 
-    A document that only repeats others stays as an empty one. Rows that repeat an id take the
-    text that matches their own length.
+    A document that only repeats others stays as an empty one, and a null text stays null.
     """
-    cleaned = remove_repeats(docs).where(F.size("spans") > 0).groupBy("doc_id", "n_bytes").agg(F.min("kept").alias("kept"))
-    cleaned = cleaned.select(F.col("doc_id").alias("__id"), F.col("n_bytes").alias("__bytes"), F.decode("kept", "UTF-8").alias("__kept"))
-    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (F.octet_length("text") == F.col("__bytes"))
-    text = F.coalesce("__kept", "text")
-    changed = docs.join(cleaned, same, "left").withColumns(
-        {"text": text, "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)}
-    )
-    return changed.select(*docs.columns)
+    cleaned = remove_repeats(docs.withColumn("__null", F.col("text").isNull()))
+    text = F.when(~F.col("__null"), F.decode("kept", "UTF-8"))
+    cleaned = cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyframe.llm.textbytes import chunks, mix, prefix_hash, span_hash, text_bytes
 from tallyframe.session import cut_lineage, table
@@ -28,6 +29,8 @@ _CHECK, _COUNT = 8, 0xFF
 _START = 24
 _NO_ID = -(1 << 63)
 
+_SPANS = ArrayType(StructType().add("start", "long").add("length", "long"))
+
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbours."""
@@ -190,14 +193,15 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Earlier means in a document of smaller id, or further
     ahead in the same one; strings are judged on the input and never cross documents. Returns
-    ``doc_id``, ``n_bytes``, ``spans`` (start and length of the removed runs) and ``kept``, the
-    other bytes joined. ``whole_characters`` keeps characters that are only partly covered, so that
+    the columns other than ``text`` with ``n_bytes``, ``spans`` (start and length of the removed
+    runs) and ``kept``, the other bytes joined, in place of any columns of those names. ``whole_characters`` keeps characters that are only partly covered, so that
     ``kept`` is valid UTF-8. A null text is empty; a null id comes before all others; rows that
     repeat an id and a text count as one document and are treated alike.
     """
-    named = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("check"), "text"
-    )
+    others = [c for c in docs.columns if c not in ("text", "n_bytes", "spans", "kept")]
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("__doc")
+    check = F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("check")
+    named = docs.select(doc.alias("doc"), check, "text")
     tuples = named.mapInArrow(_tuples, "key int, content long, doc long, place long")
     ordered = tuples.repartition("key").sortWithinPartitions("key", "content", "doc", "place")
     settled = cut_lineage(ordered.mapInArrow(_settle, "key int, doc long, place long, open boolean"))
@@ -211,10 +215,10 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
-            lists = batch.column("places")
+            lists = batch.column("__places")
             held = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            fits = batch.column("check").to_numpy()[owner] == (held >> _CHECK) & 0xFFFF
+            fits = batch.column("__check").to_numpy()[owner] == (held >> _CHECK) & 0xFFFF
             start = bounds[owner[fits]] + (held[fits] >> _START)
             cover = np.zeros(len(data) + 1, dtype=np.int32)
             np.add.at(cover, start, 1)
@@ -233,18 +237,21 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
             left = np.concatenate([[0], np.cumsum(~gone)])[bounds]
             kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(data[~gone])])
             yield pa.record_batch(
-                [batch.column("doc"), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), spans), kept],
-                names=["doc", "n_bytes", "spans", "kept"],
+                [*[batch.column(c) for c in others], pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), spans), kept],
+                names=[*others, "n_bytes", "spans", "kept"],
             )
 
-    found = named.join(ranges, "doc", "left").withColumn("places", F.coalesce("places", F.array().cast("array<long>")))
-    cleaned = found.mapInArrow(remove, "doc long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
-    return cleaned.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
+    ranges = ranges.select(F.col("doc").alias("__ranged"), F.col("places").alias("__found"))
+    whole = docs.select(*others, "text", doc, check.alias("__check"))
+    whole = whole.join(ranges, F.col("__doc") == F.col("__ranged"), "left").drop("__doc", "__ranged")
+    whole = whole.withColumn("__places", F.coalesce("__found", F.array().cast("array<long>"))).drop("__found")
+    schema = docs.select(*others).schema.add("n_bytes", "long").add("spans", _SPANS).add("kept", "binary")
+    return whole.mapInArrow(remove, schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is removed from every document, and a digest of the bytes that remain."""
-    cleaned = remove_repeats(table(spark, tables_dir, "documents"), whole_characters=False)
+    cleaned = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), whole_characters=False)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
