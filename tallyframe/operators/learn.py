@@ -94,9 +94,12 @@ def fare_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def plausible_fare():
-    """True for trips fit to learn from: complete inputs, positive fare and distance, sane
-    duration; NULL-safe (never NULL)."""
+def plausible_fare(max_fare: float = 1000, max_distance: float = 200, max_minutes: float = 300):
+    """True for trips fit to learn from; NULL-safe (never NULL).
+
+    Inputs are complete, and fare, distance and duration positive and below ``max_fare``
+    dollars, ``max_distance`` miles and ``max_minutes``, beyond which meters are mostly wrong.
+    """
     cond = F.lit(True)
     for c in FARE_INPUTS:
         cond = cond & F.col(c).isNotNull()
@@ -104,11 +107,11 @@ def plausible_fare():
         cond
         & F.col("fare_amount").isNotNull()
         & (F.col("fare_amount") > 0)
-        & (F.col("fare_amount") < 1000)
+        & (F.col("fare_amount") < max_fare)
         & (F.col("trip_distance") > 0)
-        & (F.col("trip_distance") < 200)
+        & (F.col("trip_distance") < max_distance)
         & (F.col("duration_minutes") > 0)
-        & (F.col("duration_minutes") < 300),
+        & (F.col("duration_minutes") < max_minutes),
         F.lit(False),
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.bands import label_names
 from tallyframe.functions.text import clean_text, hashtags, text_length, words
 from tallyframe.operators.joins import sized_broadcast
+from tallyframe.session import cut_lineage
 
 
 def label_counts(posts: DataFrame, label: str = "label") -> DataFrame:
@@ -90,25 +91,28 @@ def top_words_by_label(posts: DataFrame, k: int = 20, text: str = "tweet", label
 
 def repeated_post_texts(posts: DataFrame, text: str = "tweet", label: str = "label", key: str = "id") -> DataFrame:
     """Texts published under at least two distinct ids, with ids, rows and distinct labels."""
-    grouped = posts.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("tweet")).agg(
-        F.count_distinct(key).alias("ids"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(label).alias("labels"),
+    per_id = posts.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("tweet"), F.col(key).alias("id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set(label).alias("labels")
+    )
+    grouped = per_id.groupBy("tweet").agg(
+        F.count("id").alias("ids"),
+        F.sum("rows").alias("rows"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("labels")))).cast("long").alias("labels"),
     )
     return grouped.where(F.col("ids") >= 2).withColumn("conflicting", F.col("labels") > 1)
 
 
-def indicative_words(posts: DataFrame, k: int = 20, min_count: int = 5, text: str = "tweet", label: str = "label") -> DataFrame:
+def indicative_words(posts: DataFrame, k: int = 20, text: str = "tweet", label: str = "label") -> DataFrame:
     """The ``k`` words most indicative of each label, by smoothed log-odds against the rest.
 
     With ``c`` a word's occurrences in the label, ``C`` in all posts, ``n`` the label's words,
     ``N`` all words and ``V`` the vocabulary size, the score is
-    ``ln(((c + 1) / (n + V)) / ((C - c + 1) / (N - n + V)))``; words seen fewer than
-    ``min_count`` times in the label are left out. Word counts are partial aggregates; the
+    ``ln(((c + 1) / (n + V)) / ((C - c + 1) / (N - n + V)))``. Posts are read once: their
+    word counts are checkpointed and everything else follows from them. The
     per-word totals are joined back by word, the per-label totals (one row per label) are
     broadcast after a size check, and only the two global scalars are collected.
     """
-    counted = (
+    counted = cut_lineage(
         posts.where(F.col(text).isNotNull())
         .select(F.col(label).alias("label"), F.explode(words(text)).alias("word"))
         .groupBy("label", "word")
@@ -119,8 +123,7 @@ def indicative_words(posts: DataFrame, k: int = 20, min_count: int = 5, text: st
     totals = per_word.agg(F.sum("__word_total").alias("n"), F.count(F.lit(1)).alias("v")).collect()[0]
     total, vocab = float(totals["n"] or 0), float(totals["v"] or 0)
     scored = (
-        counted.where(F.col("occurrences") >= min_count)
-        .join(per_word, "word")
+        counted.join(per_word, "word")
         .join(sized_broadcast(per_label), F.col("label").eqNullSafe(F.col("__label")))
         .select(
             "label",

@@ -130,8 +130,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("z"), F.lit(1))).alias("distinct_count"),
         F.sum("n").cast("long").alias("row_count"),
     )
-    labels = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1)
-    return per_column.select(labels.alias("column"), "null_count", "distinct_count", "row_count")
+    listed = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("null_count", "distinct_count", "row_count")]
+    return listed.join(per_column, "i", "left").select("column", *counts)
 
 
 def top_values(df: DataFrame, col: str, k: int = 20) -> DataFrame:

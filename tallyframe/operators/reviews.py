@@ -116,7 +116,7 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.04) -> DataFrame:
     """Exact reviews and a HyperLogLog++ estimate of distinct reviewers per product family.
 
     The sketch is a fixed-size register array per family, merged across tasks, so memory does

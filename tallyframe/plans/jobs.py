@@ -9,6 +9,7 @@ Command line::
     python -m tallyframe.plans.jobs clean-text --input posts.csv --output out/ [--master URL]
     python -m tallyframe.plans.jobs raw-text --input posts.csv --output out/
     python -m tallyframe.plans.jobs reviews-to-parquet --input feed.jsonl --output out/
+    python -m tallyframe.plans.jobs trips --input 'raw/yellow_tripdata_{period}.parquet' --periods 2026-01 2026-02 --output out/
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ from tallyframe.sources.files import (
     sink_jsonl,
     sink_parquet,
 )
-from tallyframe.sources.ingest import ingest_periods
+from tallyframe.sources.ingest import ingest_periods, read_landed, read_sources, sources_for_periods
 
 # Stable names of the three trip summaries.
 TRIP_SUMMARY_NAMES = ("agg_by_trip", "agg_by_fare", "agg_by_time")
+TRIP_SUMMARY_COLUMNS = ("tpep_pickup_datetime", "passenger_count", "trip_distance", "fare_amount")
 CORRUPT_RECORD = "_corrupt_record"
 
 
@@ -44,11 +46,16 @@ def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str)
 
     Layout under ``out``: ``trips`` (landed, partitioned by period), ``aggregated/<name>``
     (Parquet), ``csv/<name>`` (one CSV part each) and ``export/<name>`` (published copies).
-    Returns ``(summary, exported, row_count)`` per summary name.
+    Returns ``(summary, exported, row_count)`` per summary name. A source that lacks one of
+    ``TRIP_SUMMARY_COLUMNS`` fails the job before anything is written.
     """
     base = out.rstrip("/")
+    found = read_sources(spark, sources)
+    missing = sorted({c for df in found.values() for c in TRIP_SUMMARY_COLUMNS if c not in df.columns})
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
     ingest_periods(spark, sources, f"{base}/trips")
-    trips = spark.read.parquet(f"{base}/trips")
+    trips = read_landed(spark, f"{base}/trips")
     for name, summary in trip_ops.summaries_in_one_pass(trips).items():
         stored = sink_parquet(summary, f"{base}/aggregated/{name}")
         sink_csv(spark.read.parquet(stored), f"{base}/csv/{name}", single_part=True)
@@ -88,6 +95,8 @@ def jsonl_to_parquet(spark: SparkSession, src: str, out: str) -> DataFrame:
     """JSON Lines to Parquet with an inferred nested schema; malformed lines are kept whole
     in ``_corrupt_record``. Returns the Parquet as read back."""
     feed = scan_jsonl(spark, src, corrupt_column=CORRUPT_RECORD)
+    if CORRUPT_RECORD not in feed.columns:
+        feed = feed.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
     sink_parquet(feed, out)
     return spark.read.parquet(out)
 
@@ -114,21 +123,25 @@ JSONL_ROUND_TRIP_SQL = "SELECT * FROM reviews"
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe.plans.jobs", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["clean-text", "raw-text", "reviews-to-parquet"])
-    parser.add_argument("--input", required=True, help="source file or folder")
+    parser.add_argument("job", choices=["clean-text", "raw-text", "reviews-to-parquet", "trips"])
+    parser.add_argument("--input", required=True, help="source file or folder; for trips a path with {period}")
+    parser.add_argument("--periods", nargs="+", default=[], help="months to land, as yyyy-MM (trips only)")
     parser.add_argument("--output", required=True, help="destination folder, replaced")
     parser.add_argument("--master", default=None, help="cluster master URL; the launcher's when omitted")
     parser.add_argument("--input-bytes", type=int, default=0, help="approximate input size, to size partitions")
     parser.add_argument("--cores", type=int, default=8, help="task slots in the cluster, to size partitions")
     args = parser.parse_args(argv)
+    if (args.job == "trips") != bool(args.periods):
+        parser.error("the trips job, and no other, needs --periods")
     builder = SparkSession.builder.appName(f"tallyframe-{args.job}")
     if args.input_bytes:
         builder = builder.config(map=cluster_settings(args.input_bytes, args.cores))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    run = {"clean-text": clean_text_job, "raw-text": raw_text_job, "reviews-to-parquet": jsonl_to_parquet}[args.job]
-    run(spark, args.input, args.output).show(truncate=False)
+    run = {"clean-text": clean_text_job, "raw-text": raw_text_job, "reviews-to-parquet": jsonl_to_parquet, "trips": trip_summary_job}[args.job]
+    source = sources_for_periods(args.input, args.periods) if args.job == "trips" else args.input
+    run(spark, source, args.output).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.time import wall_clock
 from tallyframe.operators import learn
-from tallyframe.operators.trips import SPAN_END, SPAN_START
 from tallyframe.session import scratch, table
 
 # Ids whose remainder by this number is zero form the held-out fold.
@@ -42,8 +40,10 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     exceeds three; ``in_training`` marks the 80% sample used to fit, so review can focus on
     the rest.
     """
-    trips = learn.fare_features(table(spark, tables_dir, "taxi_trips")).withColumn("__u", F.rand(seed=11))
-    in_training = learn.plausible_fare() & (F.col("__u") < 0.8)
+    trips = learn.fare_features(table(spark, tables_dir, "taxi_trips"))
+    # Copies of a trip hash alike, so they fall on the same side.
+    fold = F.pmod(F.xxhash64(*[c for c in trips.columns if c not in ("duration_minutes", "pickup_hour", "pickup_weekday")]), F.lit(HOLD_OUT_MODULUS))
+    in_training = learn.plausible_fare() & (fold != 0)
     model = learn.fare_regressor(trips.where(in_training), scratch(spark, "fare_model"))
     complete = trips
     for c in learn.FARE_INPUTS:
@@ -81,12 +81,19 @@ def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("user_id", "asin", "timestamp", "rating", "predicted_rating")
 
 
-def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly pickups per zone forecast for the day after the last in-span pickup date."""
+# A date counts as covered when it has this share of the busiest date's pickups.
+COVERED_SHARE = 0.1
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Hourly pickups per zone forecast for the day after ``as_of``.
+
+    By default that is the last date with at least ``COVERED_SHARE`` of the busiest date's
+    pickups, so the forecast follows new data while stray future dates don't move it.
+    """
     trips = table(spark, tables_dir, "taxi_trips")
-    pickup = F.col("tpep_pickup_datetime")
-    last = trips.where((pickup >= wall_clock(SPAN_START)) & (pickup < wall_clock(SPAN_END))).agg(
-        F.max(pickup.cast("date"))
-    ).collect()[0][0]
-    as_of = last if last is not None else (SPAN_END - dt.timedelta(days=1)).date()
+    if as_of is None:
+        daily = trips.groupBy(F.col("tpep_pickup_datetime").cast("date").alias("date")).agg(F.count(F.lit(1)).alias("n")).where("date is not null")
+        busiest = daily.agg(F.max("n")).first()[0] or 0
+        as_of = daily.where(F.col("n") >= COVERED_SHARE * busiest).agg(F.max("date")).first()[0] or dt.date.today()
     return learn.seasonal_forecast(trips, as_of)

@@ -201,8 +201,7 @@ lt AS (SELECT label, sum(n) AS nl FROM c GROUP BY label),
 g AS (SELECT CAST(sum(nw) AS DOUBLE) AS total, CAST(count(*) AS DOUBLE) AS vocab FROM wt),
 s AS (SELECT c.label, c.word, c.n,
              ln(((c.n + 1.0) / (lt.nl + g.vocab)) / ((wt.nw - c.n + 1.0) / (g.total - lt.nl + g.vocab))) AS score
-      FROM c JOIN wt ON wt.word = c.word JOIN lt ON lt.label IS NOT DISTINCT FROM c.label CROSS JOIN g
-      WHERE c.n >= 5),
+      FROM c JOIN wt ON wt.word = c.word JOIN lt ON lt.label IS NOT DISTINCT FROM c.label CROSS JOIN g),
 r AS (SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY score DESC, word) AS INTEGER) AS rank,
              word, n AS occurrences, score FROM s)
 SELECT * FROM r WHERE rank <= 20

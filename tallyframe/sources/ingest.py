@@ -1,26 +1,26 @@
 """Landing monthly sources into one table partitioned by ``period``.
 
 Months are read one by one (a plain multi-path read fails when a column is ``double`` in one
-file and ``bigint`` in another), their column names lower-cased, their columns cast to one
-type per name, and written together with dynamic partition overwrite: only the periods named
-are replaced, every other period stays as it is. A partition folder appears only when the
-write job commits, so a period whose write did not finish is simply absent.
+file and ``bigint`` in another), their column names lower-cased and their columns cast to the
+widest type per name, so that no value is cut. Every period is written to its own partition
+folder: only the periods named are replaced, also by a month without rows. A folder holds data
+files only once its write has committed, so a period whose write did not finish is absent.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tallyframe.operators.columns import normalize_names
+from tallyframe.session import cut_lineage
 
 PERIOD = "period"
-# Numeric types from narrow to wide; a tie in the type vote goes to the wider one.
+# Numeric types from narrow to wide.
 _WIDTH = {"byte": 0, "short": 1, "integer": 2, "long": 3, "float": 4, "double": 5}
 
 
@@ -58,87 +58,76 @@ def read_sources(spark: SparkSession, sources: Mapping[str, str]) -> dict[str, D
     return frames
 
 
-def unified_types(frames: Sequence[DataFrame], existing: StructType | None = None) -> dict[str, DataType]:
-    """One type per column: the landed table's type if it has the column, else the type most
-    sources use (ties to the wider numeric type)."""
-    votes: dict[str, Counter] = {}
-    samples: dict[str, dict[str, DataType]] = {}
-    for df in frames:
-        for f in df.schema.fields:
-            key = f.dataType.simpleString()
-            votes.setdefault(f.name, Counter())[key] += 1
-            samples.setdefault(f.name, {})[key] = f.dataType
+def wider_type(left: DataType, right: DataType) -> DataType:
+    """A type that holds the values of both: the wider number, else text."""
+    if left == right:
+        return left
+    widths = [_WIDTH.get(t.typeName(), -1) for t in (left, right)]
+    if min(widths) < 0:
+        return StringType()
+    if _WIDTH["float"] in widths and 0 <= min(widths) < _WIDTH["float"]:
+        return DoubleType()
+    return left if widths[0] > widths[1] else right
+
+
+def unified_types(schemas: Sequence[StructType]) -> dict[str, DataType]:
+    """One type per column name, wide enough for every schema that has the column."""
     chosen: dict[str, DataType] = {}
-    landed = {f.name: f.dataType for f in existing.fields} if existing is not None else {}
-    for name, counter in votes.items():
-        if name in landed:
-            chosen[name] = landed[name]
-            continue
-        best = max(counter.items(), key=lambda kv: (kv[1], _WIDTH.get(samples[name][kv[0]].typeName(), -1)))
-        chosen[name] = samples[name][best[0]]
+    for schema in schemas:
+        for f in schema.fields:
+            chosen[f.name] = wider_type(chosen.get(f.name, f.dataType), f.dataType)
     return chosen
 
 
-def align(frames: Mapping[str, DataFrame], types: Mapping[str, DataType]) -> DataFrame:
-    """Casts every source to the unified types, tags it with its period and unions them."""
-    aligned = []
-    for period, df in frames.items():
-        cols = [F.col(f.name).cast(types[f.name]).alias(f.name) for f in df.schema.fields if f.name != PERIOD]
-        aligned.append(df.select(*cols, F.lit(period).alias(PERIOD)))
-    out = aligned[0]
-    for df in aligned[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed table with every column that any period has."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path)
 
 
-def landed_periods(spark: SparkSession, table_path: str) -> DataFrame:
-    """Distinct periods present in the landed table (empty when there is no table yet)."""
-    table = _read_table(spark, table_path)
-    if table is None or PERIOD not in table.columns:
-        return spark.createDataFrame([], StructType([StructField(PERIOD, StringType())]))
-    return table.select(F.col(PERIOD).cast("string").alias(PERIOD)).distinct()
+def _period_path(table_path: str, period: str) -> str:
+    return f"{table_path.rstrip('/')}/{PERIOD}={period}"
 
 
 def ingest_periods(spark: SparkSession, sources: Mapping[str, str], table_path: str) -> list[str]:
     """Lands ``sources`` (period -> path) into ``table_path``, replacing only those periods.
 
     Every source is opened before anything is written, so a missing month fails the job with
-    the table untouched. Returns the periods landed.
+    the table untouched. Where a source has a wider type than the landed table, the other
+    periods are written again with that type. Returns the periods landed.
     """
     if not sources:
         return []
     frames = read_sources(spark, sources)
-    existing = _read_table(spark, table_path)
-    existing_schema = None
-    if existing is not None:
-        existing_schema = StructType([f for f in existing.schema.fields if f.name != PERIOD])
-    types = unified_types(list(frames.values()), existing_schema)
-    combined = align(frames, types)
-    (
-        combined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD)
-        .parquet(table_path)
-    )
+    schemas = [StructType([f for f in df.schema.fields if f.name != PERIOD]) for df in frames.values()]
+    if _read_table(spark, table_path) is not None:
+        landed = read_landed(spark, table_path)
+        before = {f.name: f.dataType for f in landed.schema.fields if f.name != PERIOD}
+        schemas.append(StructType([f for f in landed.schema.fields if f.name != PERIOD]))
+        types = unified_types(schemas)
+        if any(types[name] != kind for name, kind in before.items()):
+            for row in landed.select(F.col(PERIOD).cast("string").alias(PERIOD)).distinct().collect():
+                if row[PERIOD] not in frames:
+                    frames[row[PERIOD]] = cut_lineage(spark.read.parquet(_period_path(table_path, row[PERIOD])))
+    types = unified_types(schemas)
+    for period, df in frames.items():
+        columns = [F.col(name).cast(types[name]).alias(name) for name in df.columns if name != PERIOD]
+        df.select(*columns).write.mode("overwrite").parquet(_period_path(table_path, period))
     return list(sources)
 
 
 def ingest_new_periods(spark: SparkSession, sources: Mapping[str, str], table_path: str) -> list[str]:
     """Lands only the periods the table does not hold yet; returns the periods landed.
 
-    Presence is decided from the destination table (an anti-join of the requested periods
-    against its partitions), so a rerun or a restart after a stop lands each month once and
-    leaves months already present as they were.
+    A period is present once its partition folder can be read, with or without rows, so a rerun
+    or a restart after a stop lands each month once and leaves months already present as they were.
     """
-    requested = spark.createDataFrame([(p,) for p in sources], StructType([StructField(PERIOD, StringType())]))
-    todo = [r[PERIOD] for r in requested.join(landed_periods(spark, table_path), PERIOD, "left_anti").collect()]
-    todo_sources = {p: sources[p] for p in sources if p in set(todo)}
-    return ingest_periods(spark, todo_sources, table_path)
+    todo = {p: path for p, path in sources.items() if _read_table(spark, _period_path(table_path, p)) is None}
+    return ingest_periods(spark, todo, table_path)
 
 
 def period_totals(spark: SparkSession, table_path: str, amount: str = "fare_amount") -> DataFrame:
     """Per landed period: rows stored and the sum of non-NULL ``amount``."""
-    table = spark.read.parquet(table_path)
+    table = read_landed(spark, table_path)
     return table.groupBy(F.col(PERIOD).cast("string").alias(PERIOD)).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(F.col(amount).cast("double")).alias("fare_total")
     )

@@ -16,6 +16,7 @@ available and stopping, which suits scheduled catch-up runs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ from tallyframe.functions.time import (
     hour_of_day,
     instant_wall_clock,
     month_key,
+    wall_clock,
     wall_clock_instant,
 )
 
@@ -149,13 +151,19 @@ def zone_window_counts(
     window: str = "15 minutes",
     lateness: str = "1 hour",
     trigger: dict = AVAILABLE_NOW,
+    span: tuple[dt.datetime, dt.datetime] | None = None,
 ) -> StreamingQuery:
     """Pickups per zone per ``window`` of pickup time, closed ``lateness`` after the latest
     pickup seen; rows for a closed window are dropped. Finished windows are appended.
 
+    Pickups outside ``span`` (start included, end not) are set aside first, so that one meter
+    with a clock in the future cannot close the windows of all others.
+
     Pickup wall clocks are mapped to instants read as UTC for the watermark and back for
     output, so no daylight-saving rule moves a trip between windows.
     """
+    if span:
+        stream = stream.where((F.col(PICKUP) >= wall_clock(span[0])) & (F.col(PICKUP) < wall_clock(span[1])))
     timed = stream.where(F.col(PICKUP).isNotNull()).withColumn("__event", wall_clock_instant(PICKUP))
     counts = (
         timed.withWatermark("__event", lateness)

@@ -74,3 +74,23 @@ def test_command_line_clean_text_job(spark):
     main(["clean-text", "--input", os.path.join(base, "posts.csv"), "--output", os.path.join(base, "out")])
     got = {r.label: r.avg_tweet_length for r in spark.read.parquet(os.path.join(base, "out")).collect()}
     assert got == {"0": 14.0, "1": 9.0, None: None}
+
+
+def test_trip_job_names_missing_columns_before_it_writes(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from tallyframe.plans import jobs
+
+    spark.createDataFrame([(1.0,)], "fare_amount double").write.parquet(str(tmp_path / "m"))
+    with pytest.raises(ValueError, match="passenger_count, tpep_pickup_datetime, trip_distance"):
+        jobs.trip_summary_job(spark, {"2026-01": str(tmp_path / "m")}, str(tmp_path / "out"))
+    assert not os.path.exists(tmp_path / "out")
+
+
+def test_converted_feed_always_has_the_corrupt_record_column(spark, tmp_path):
+    from tallyframe.plans import jobs
+
+    (tmp_path / "feed.jsonl").write_text('{"a": 1}\n')
+    assert jobs.CORRUPT_RECORD in jobs.jsonl_to_parquet(spark, str(tmp_path / "feed.jsonl"), str(tmp_path / "out")).columns

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.sources.export import export_results
 from tallyframe.sources.files import scan_csv, scan_csv_typed, scan_jsonl, scan_latest, sink_csv, sink_jsonl, sink_parquet
-from tallyframe.sources.ingest import MissingSourceError, ingest_new_periods, ingest_periods, period_totals
+from tallyframe.sources.ingest import MissingSourceError, ingest_new_periods, ingest_periods, period_totals, read_landed
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -154,3 +154,21 @@ def test_period_template_expands_and_keeps_each_period_once():
 
     got = sources_for_periods("raw/yellow_tripdata_{period}.parquet", ["2026-01", "2026-02", "2026-01"])
     assert got == {"2026-01": "raw/yellow_tripdata_2026-01.parquet", "2026-02": "raw/yellow_tripdata_2026-02.parquet"}
+
+
+def test_landing_widens_types_and_replaces_by_empty_months(spark, tmp_path):
+    table = str(tmp_path / "landed")
+    months = {
+        "2026-01": spark.createDataFrame([(1,), (2,)], "fare_amount bigint"),
+        "2026-02": spark.createDataFrame([(1.75, 3.0), (2.99, 1.0)], "fare_amount double, cbd_congestion_fee double"),
+        "2026-03": spark.createDataFrame([], "fare_amount double"),
+    }
+    for name, rows in months.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+        ingest_periods(spark, {name: f"{tmp_path}/{name}"}, table)
+    totals = {r["period"]: r["fare_total"] for r in period_totals(spark, table).collect()}
+    assert totals == {"2026-01": 3.0, "2026-02": 4.74}
+    assert "cbd_congestion_fee" in read_landed(spark, table).columns
+    assert ingest_new_periods(spark, {"2026-03": f"{tmp_path}/2026-03"}, table) == []
+    ingest_periods(spark, {"2026-02": f"{tmp_path}/2026-03"}, table)
+    assert [r["period"] for r in period_totals(spark, table).collect()] == ["2026-01"]

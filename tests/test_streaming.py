@@ -89,3 +89,16 @@ def test_zone_windows_count_every_on_time_trip(spark):
     assert got[("2026-03-08 01:45:00", 1)] == 1
     assert got[("2026-03-08 02:00:00", 1)] == 1
     assert got[("2026-03-08 02:00:00", 2)] == 1
+
+
+def test_a_clock_in_the_future_closes_no_windows(spark):
+    import datetime as dt
+
+    schema = "tpep_pickup_datetime timestamp_ntz, PULocationID bigint"
+    landing, out, ck, _ = _dirs()
+    for hour, year in ((1, 2026), (2, 2031), (2, 2026), (9, 2026)):
+        row = (dt.datetime(year, 3, 2, hour), 1)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = jobs.file_stream(spark, landing, spark.createDataFrame([], schema).schema)
+        jobs.zone_window_counts(stream, out, ck, span=(dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 1))).awaitTermination()
+    assert sorted(str(r.window_start) for r in spark.read.parquet(out).collect()) == ["2026-03-02 01:00:00", "2026-03-02 02:00:00"]
