@@ -81,11 +81,14 @@ def unpack(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.float64).reshape(len(column), -1)
 
 
-def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def scan(
+    queries: np.ndarray, own: np.ndarray, floors: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
     """For each query the ``k`` largest inner products among ``vectors``: query row, id, score.
 
-    ``own`` holds the queries' ids, which are no candidates of their own. Scores are summed
-    from the original vectors.
+    ``own`` holds the queries' ids, which are no candidates of their own, and ``floors`` the
+    scores that ``k`` other rows reach already; lower ones are left out. Scores are summed from
+    the original vectors.
     """
     size = vectors.shape[1]
     turned, asked = vectors @ rotation, queries @ rotation
@@ -96,10 +99,10 @@ def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndar
     for q in range(len(queries)):
         alive = np.flatnonzero(ids != own[q])
         partial = blocks[0][alive] @ asked[q, : edges[1]]
-        floor = -np.inf
+        floor = floors[q]
         if len(alive) > 4 * k:
             likely = alive[np.argpartition(partial, -2 * k)[-2 * k :]]
-            floor = np.partition(turned[likely] @ asked[q], k)[k]
+            floor = max(floor, np.partition(turned[likely] @ asked[q], k)[k])
         for b in range(1, len(blocks) + 1):
             slack = TEST_WIDTH * open_[b - 1][q] * left[b - 1][alive] / np.sqrt(max(1, size - edges[b]))
             hopeful = partial + slack >= floor - 1e-9
@@ -107,7 +110,7 @@ def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndar
             if b < len(blocks):
                 partial = partial + blocks[b][alive] @ asked[q, edges[b] : edges[b + 1]]
         exact = (vectors[alive] * queries[q]).sum(axis=1)
-        best = np.lexsort((ids[alive], -exact))[:k]
+        best = np.lexsort((ids[alive], -exact))[: min(k, np.count_nonzero(exact >= floors[q]))]
         rows.append(np.full(len(best), q))
         found.append(ids[alive][best])
         scores.append(exact[best])
@@ -167,46 +170,62 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
 
     filed = cut_lineage(rows.mapInArrow(file, "id long, vector binary, list int"))
     sizes = {r["list"]: r["count"] for r in filed.groupBy("list").count().collect()}
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = np.array(sorted(sizes))
-        held = np.array([sizes[name] for name in lists])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            order = np.argsort(-(unpack(batch.column("vector").to_pylist()) @ index.value.centres[lists].T), axis=1, kind="stable")
-            reached = np.cumsum(held[order], axis=1)
-            probes = np.minimum(len(lists), np.maximum(probed, (reached <= k).sum(axis=1) + 1))
-            row, place = np.nonzero(np.arange(len(lists)) < probes[:, None])
-            yield pa.record_batch(
-                [batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(lists[order[row, place]].astype(np.int32))],
-                names=["id", "vector", "list"],
-            )
-
-    asked = cut_lineage(filed.where(is_query).select("id", "vector").mapInArrow(probe, "id long, vector binary, list int"))
-    asking = {r["list"]: r["count"] for r in asked.groupBy("list").count().collect()}
-    parts = sized_broadcast(
-        spark.createDataFrame([(name, -(-n // PART_VECTORS), -(-asking.get(name, 0) // PART_QUERIES)) for name, n in sizes.items()], "list int, vp int, qp int")
-    )
-    blocks = filed.join(parts, "list").where("qp > 0").selectExpr(
-        "list", "id", "vector", "cast(pmod(xxhash64(id, 1), vp) as int) as v", "explode(sequence(0, qp - 1)) as q"
-    )
-    questions = asked.join(parts, "list").selectExpr(
-        "list", "id", "vector", "cast(pmod(xxhash64(id, 2), qp) as int) as q", "explode(sequence(0, vp - 1)) as v"
-    )
+    lists = np.array(sorted(sizes))
+    held = np.array([sizes[name] for name in lists])
+
+    def probe(first: int, end: int):
+        """Sends queries to the lists at places ``first`` up to ``end`` in their own order of lists."""
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                order = np.argsort(-(unpack(batch.column("vector").to_pylist()) @ index.value.centres[lists].T), axis=1, kind="stable")
+                reached = np.cumsum(held[order], axis=1)
+                probes = np.minimum(end, np.maximum(probed, (reached <= k).sum(axis=1) + 1))
+                places = np.arange(len(lists))
+                row, place = np.nonzero((places >= first) & (places < probes[:, None]))
+                sent = [batch.column(c).take(pa.array(row)) for c in ("id", "vector", "floor")]
+                yield pa.record_batch([*sent, pa.array(lists[order[row, place]].astype(np.int32))], names=["id", "vector", "floor", "list"])
+
+        return work
 
     def compare(questions: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if questions.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids = questions["id"].to_numpy()
-        row, found, score = scan(unpack(questions["vector"]), ids, unpack(rows["vector"]), rows["id"].to_numpy(), index.value.rotation, k)
+        row, found, score = scan(
+            unpack(questions["vector"]), ids, questions["floor"].to_numpy(), unpack(rows["vector"]), rows["id"].to_numpy(), index.value.rotation, k
+        )
         return pd.DataFrame({"query_id": ids[row], "vec_id": found, "score": score})
 
+    queries = filed.where(is_query).select("id", "vector")
+    best = spark.createDataFrame([], schema)
     names = ["list", "v", "q"]
-    near = questions.select(*names, "id", "vector").groupBy(*names).cogroup(blocks.select(*names, "id", "vector").groupBy(*names))
-    near = near.applyInPandas(compare, "query_id long, vec_id long, score double")
-    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    first, width = 0, 1
+    while first < len(lists):
+        # Each round reads about as much as all before it, so few new rows pass the score reached so far.
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        asking = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+        asked = cut_lineage(asking.mapInArrow(probe(first, first + width), "id long, vector binary, floor double, list int"))
+        counts = {r["list"]: r["count"] for r in asked.groupBy("list").count().collect()}
+        if not counts:
+            break
+        parts = sized_broadcast(
+            spark.createDataFrame([(name, -(-sizes[name] // PART_VECTORS), -(-n // PART_QUERIES)) for name, n in counts.items()], "list int, vp int, qp int")
+        )
+        blocks = filed.join(parts, "list").selectExpr(
+            "list", "cast(pmod(xxhash64(id, 1), vp) as int) as v", "explode(sequence(0, qp - 1)) as q", "id", "vector"
+        )
+        questions = asked.join(parts, "list").selectExpr(
+            "list", "explode(sequence(0, vp - 1)) as v", "cast(pmod(xxhash64(id, 2), qp) as int) as q", "id", "vector", "floor"
+        )
+        near = questions.groupBy(*names).cogroup(blocks.groupBy(*names)).applyInPandas(compare, "query_id long, vec_id long, score double")
+        near = near.unionByName(best.drop("rank"))
+        ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+        best = cut_lineage(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+        first, width = first + width, 2 * width
+    return best
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
