@@ -165,15 +165,16 @@ class Inspection:
     label_column: str | None
     value_counts: DataFrame
 
+    def show(self) -> None:
+        """Prints the schema, the preview rows and the row count."""
+        self.preview.printSchema()
+        self.preview.show(truncate=False)
+        print(f"rows: {self.row_count}; label column: {self.label_column}")
+
 
 def inspect_dataset(df: DataFrame, n: int = 10, candidates: Sequence[str] = LABEL_CANDIDATES) -> Inspection:
     """Schema, an ``n``-row preview, the row count and the label column's value counts.
 
-    The report is logged; the value counts stay a lazy DataFrame.
+    The preview and the value counts stay lazy DataFrames; ``show`` prints the report.
     """
-    total = df.count()
-    label = first_present(df, candidates)
-    counts = value_counts(df, candidates)
-    log.info("schema: %s", df.schema.simpleString())
-    log.info("rows: %d; label column: %s", total, label)
-    return Inspection(df.schema, df.limit(n), total, label, counts)
+    return Inspection(df.schema, df.limit(n), df.count(), first_present(df, candidates), value_counts(df, candidates))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallyframe.session import cut_lineage
 
@@ -47,10 +48,17 @@ def leading_fraction(df: DataFrame, order_by: Sequence[str], percent: float = 1.
     """
     n = df.count()
     k = math.floor(n * percent / 100 + 0.5)
-    cutoff = cutoff_key(df, order_by, k)
+    first = order_by[0]
+    head = df
+    if k and isinstance(df.schema[first].dataType, (NumericType, DateType, TimestampType, TimestampNTZType)):
+        # An approximate quantile a little beyond the cutoff spares ranking the keys behind it.
+        bound = df.agg(F.percentile_approx(first, min(1.0, 1.05 * k / n + 0.001), 10_000)).collect()[0][0]
+        near = df.where(F.col(first).isNull() | (F.col(first) <= F.lit(bound)))
+        if near.count() >= k:
+            head = near
+    cutoff = cutoff_key(head, order_by, k)
     if cutoff is None:
         return df.limit(0)
-    first = order_by[0]
     prefilter = F.col(first).isNull() if cutoff[0] is None else (F.col(first).isNull() | (F.col(first) <= F.lit(cutoff[0])))
     return df.where(prefilter).where(at_or_before_typed(df, order_by, cutoff))
 

@@ -239,20 +239,22 @@ def daily_trip_trend(trips: DataFrame, days: int = 7) -> DataFrame:
 
     Each daily row is sent forward to the ``days`` dates it contributes to and summed there,
     an equi-aggregation instead of a window over the whole calendar, so no single task sees
-    every day. Dates without trips count as zero; the divisor is always ``days``.
+    every day. Dates without trips count as zero; the divisor is always ``days``. A date's own
+    figures travel along with lag 0, so the trips are read once and nothing is joined.
     """
     daily = (
         trips.where(F.col(PICKUP).isNotNull())
-        .groupBy(F.col(PICKUP).cast("date").alias("trip_date"))
-        .agg(_rows().alias("trips"), F.sum(_num("fare_amount")).alias("fare_total"))
+        .groupBy(F.col(PICKUP).cast("date").alias("day"))
+        .agg(_rows().alias("n"), F.sum(_num("fare_amount")).alias("fare"))
     )
-    spread = daily.select(
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("lag"), "trip_date", "trips"
-    ).select(F.date_add("trip_date", F.col("lag")).alias("trip_date"), "trips")
-    trailing = spread.groupBy("trip_date").agg(F.sum("trips").alias("window_trips"))
-    return daily.join(trailing, "trip_date", "left").select(
-        "trip_date", "trips", "fare_total", (F.col("window_trips") / F.lit(float(days))).alias("trips_7d_avg")
+    spread = daily.select("day", "n", "fare", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("lag"))
+    own = F.col("lag") == 0
+    trend = spread.groupBy(F.date_add("day", F.col("lag")).alias("trip_date")).agg(
+        F.max(F.when(own, F.col("n"))).alias("trips"),
+        F.max(F.when(own, F.col("fare"))).alias("fare_total"),
+        (F.sum("n") / F.lit(float(days))).alias("trips_7d_avg"),
     )
+    return trend.where(F.col("trips").isNotNull())
 
 
 def weekly_hour_profile(trips: DataFrame, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END) -> DataFrame:

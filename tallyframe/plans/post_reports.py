@@ -177,8 +177,9 @@ PREVIEW_SQL = "SELECT id, label, tweet FROM posts ORDER BY id LIMIT 10"
 
 
 def dataset_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inspect the stored post table; returns the label column's value counts."""
+    """Prints the post table's schema, ten rows and row count; returns its label column's value counts."""
     report = profile.inspect_dataset(_posts(spark, tables_dir))
+    report.show()
     return report.value_counts
 
 

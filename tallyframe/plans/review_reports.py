@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import graph
 from tallyframe.operators import profile
 from tallyframe.operators import reviews as ops
+from tallyframe.operators.joins import sized_broadcast
 from tallyframe.operators.slicing import leading_fraction
 from tallyframe.session import table
 
@@ -167,11 +168,17 @@ WHERE r."timestamp" < c.t OR (r."timestamp" = c.t AND (r.user_id < c.u OR (r.use
 
 
 def product_reviewer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product families grouped into components linked by shared reviewers."""
+    """Product families grouped into components linked by shared reviewers.
+
+    One component may hold nearly all families. Only the sizes of components with several
+    families are joined, broadcast while they are few, so that no task gets a whole component.
+    """
     links = _reviews(spark, tables_dir).select(F.col("parent_asin").alias("item"), F.col("user_id").alias("via"))
     comps = graph.connected_components(links)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comps.join(sizes, "component").select(F.col("item").alias("parent_asin"), "component", "component_size")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return comps.join(sized_broadcast(sizes), "component", "left").select(
+        F.col("item").alias("parent_asin"), "component", F.coalesce("size", F.lit(1)).cast("long").alias("component_size")
+    )
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from tallyframe.sources.files import sink_csv
+from tallyframe.sources.files import scan_csv, sink_csv
 
 EXPORT_SCHEMA = StructType(
     [StructField("name", StringType()), StructField("exported", BooleanType()), StructField("row_count", LongType())]
@@ -31,7 +31,8 @@ def export_results(spark: SparkSession, names: Sequence[str], src: str, dest: st
             rows.append((name, False, None))
             continue
         target = f"{dest.rstrip('/')}/{name}"
-        sink_csv(stored, target, single_part=True)
-        written = spark.read.options(header="true", multiLine="true").csv(target).count()
+        # Text options keep edge blanks, without which labels such as '1' and '1 ' look alike.
+        sink_csv(stored, target, single_part=True, text=True)
+        written = scan_csv(spark, target).count()
         rows.append((name, True, written))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
