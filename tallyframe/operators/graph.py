@@ -57,9 +57,9 @@ def weighted_pagerank(
     )
     spread = nodes.select(F.lit(sink_id).alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("share"))
     graph = cut_lineage(normalized.unionByName(dangling).unionByName(spread))
-    every = cut_lineage(nodes.select("node", F.lit(False).alias("is_sink")).unionByName(
+    every = nodes.select("node", F.lit(False).alias("is_sink")).unionByName(
         spark.range(1).select(F.lit(sink_id).alias("node"), F.lit(True).alias("is_sink"))
-    ))
+    )
 
     # The node state has n + 1 rows; it is shipped whole to each task only when that is small.
     ship = F.broadcast if n + 1 <= DEFAULT_BROADCAST_ROWS else (lambda df: df)
@@ -68,28 +68,24 @@ def weighted_pagerank(
     teleport = (1.0 - damping) / n
     done = 0
     while True:
+        before = scores.select("node", "is_sink", F.col("score").alias("before"))
         current = scores
         for _ in range(steps_per_round):
             state = ship(current.select("node", "score"))
             flow = graph.join(state, graph["src"] == state["node"]).groupBy("dst").agg(
                 F.sum(F.col("score") * F.col("share")).alias("inflow")
             )
-            current = every.join(flow, every["node"] == flow["dst"], "left").select(
+            current = before.join(flow, before["node"] == flow["dst"], "left").select(
                 "node",
                 "is_sink",
+                "before",
                 F.when(F.col("is_sink"), F.coalesce(F.col("inflow"), F.lit(0.0)))
                 .otherwise(F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0)))
                 .alias("score"),
             )
         current = cut_lineage(current)
         done += steps_per_round
-        delta = (
-            current.alias("a")
-            .join(scores.alias("b"), "node")
-            .where(~F.col("a.is_sink"))
-            .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))))
-            .collect()[0][0]
-        )
+        delta = current.where(~F.col("is_sink")).agg(F.sum(F.abs(F.col("score") - F.col("before")))).collect()[0][0]
         scores = current
         if delta is not None and delta < tol:
             break

@@ -1,7 +1,7 @@
-"""Models trained and applied with Spark ML, plus a seasonal demand forecast.
+"""Text classifiers, a fare model and a seasonal demand forecast.
 
-Text models are naive Bayes over hashed word-presence features: one aggregation pass, and the
-vocabulary never has to be collected. The fare model is a linear regression fitted by
+Text models are naive Bayes over hashed word presence: one sparse ``groupBy`` over (word,
+class) counts, whose small result is the stored model. The fare model is a linear regression fitted by
 Spark's distributed optimiser. Every model is saved
 and re-loaded before scoring, so what is scored is exactly what was stored.
 """
@@ -10,75 +10,104 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    HashingTF,
     OneHotEncoder,
-    RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.time import duration_minutes, hour_of_day
 
+# Buckets that words are hashed into; bounds the size of a text model.
 TEXT_FEATURES = 1 << 18
 
 
-def text_features(text_col: str) -> list:
-    """Pipeline stages: lower-cased ASCII-letter words, hashed into presence indicators."""
-    return [
-        RegexTokenizer(inputCol=text_col, outputCol="__tokens", pattern="[^a-z]+", toLowercase=True, minTokenLength=1),
-        HashingTF(inputCol="__tokens", outputCol="features", numFeatures=TEXT_FEATURES, binary=True),
-    ]
+def word_buckets(text: str) -> Column:
+    """Hash buckets of the different ASCII-letter words of a text, lower-cased; none for NULL."""
+    found = F.filter(F.split(F.lower(F.col(text)), "[^a-z]+"), lambda w: w != "")
+    buckets = F.transform(found, lambda w: F.pmod(F.xxhash64(w), F.lit(TEXT_FEATURES)).cast("int"))
+    return F.coalesce(F.array_distinct(buckets), F.array().cast("array<int>"))
 
 
-def fit_and_store(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
-    """Fits ``pipeline``, saves it to ``path`` (replacing), and returns the model loaded back."""
-    pipeline.fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path)
+def fit_word_classes(train: DataFrame, path: str, text: str, label: str, classes: int) -> DataFrame:
+    """Counts texts per word bucket and class, stores them at ``path`` and returns them read back.
 
+    ``label`` holds classes from 0 to ``classes - 1``. Each row has a ``bucket`` and ``texts``,
+    one count per class; bucket -1 counts all texts. Tasks send only the buckets they met,
+    spread over all reducers, and the table never exceeds ``TEXT_FEATURES + 1`` rows.
+    """
+    met = train.select(F.explode(F.array_append(word_buckets(text), F.lit(-1))).alias("bucket"), F.col(label).alias("__y"))
+    per_class = [F.count_if(F.col("__y") == k) for k in range(classes)]
+    met.groupBy("bucket").agg(F.array(*per_class).alias("texts")).write.mode("overwrite").parquet(path)
+    return train.sparkSession.read.parquet(path)
 
-def sentiment_classifier(train: DataFrame, path: str, text: str = "tweet", label: str = "label") -> PipelineModel:
-    """Bernoulli naive Bayes on word presence; ``label`` is '0' or '1'.
 
-    Training is one aggregation pass (per-class word document counts), so it scales with the
-    data like any ``groupBy`` and needs no iterative optimiser.
+def class_probabilities(model: DataFrame, rows: DataFrame, text: str, classes: int) -> DataFrame:
+    """``rows`` with ``probability``, one value per class, by Bernoulli naive Bayes.
+
+    Counts are smoothed by one. The weights are shipped to every task: ``TEXT_FEATURES`` rows
+    at most, whatever the training data. A text without words gets the weight of its absences.
     """
-    prepared = train.withColumn("__y", F.col(label).cast("double"))
-    nb = NaiveBayes(featuresCol="features", labelCol="__y", smoothing=1.0, modelType="bernoulli")
-    return fit_and_store(Pipeline(stages=[*text_features(text), nb]), prepared, path)
+    stored = model.toPandas()
+    texts = np.zeros((TEXT_FEATURES + 1, classes))
+    texts[stored["bucket"].to_numpy(int)] = np.array(stored["texts"].tolist(), dtype=float).reshape(-1, classes)
+    texts, total = texts[:-1], texts[-1]
+    absent = np.log((total - texts + 1) / (total + 2))
+    base = np.log((total + 1) / (total.sum() + classes)) + absent.sum(axis=0)
+    shared = rows.sparkSession.sparkContext.broadcast((np.log((texts + 1) / (total + 2)) - absent, base))
+
+    @F.pandas_udf("array<double>")
+    def judge(buckets: pd.Series) -> pd.Series:
+        weights, base = shared.value
+        owner = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
+        flat = np.concatenate([np.zeros(0, int), *buckets]).astype(int)
+        score = base + np.stack([np.bincount(owner, weights[flat, k], len(buckets)) for k in range(len(base))], axis=1)
+        odds = np.exp(score - score.max(axis=1, keepdims=True))
+        return pd.Series(list(odds / odds.sum(axis=1, keepdims=True)))
+
+    return rows.withColumn("probability", judge(word_buckets(text)))
+
+
+def sentiment_classifier(train: DataFrame, path: str, text: str = "tweet", label: str = "label") -> DataFrame:
+    """Word counts of the classes '0' and '1' of ``label``, stored at ``path``."""
+    return fit_word_classes(train.withColumn("__class", F.col(label).cast("int")), path, text, "__class", 2)
 
 
-def positive_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def positive_probability(model: DataFrame, rows: DataFrame, text: str = "tweet") -> DataFrame:
     """``rows`` with ``p_positive``, the model's probability of label '1'."""
-    scored = model.transform(rows)
-    return scored.withColumn("p_positive", vector_to_array("probability")[1])
+    return class_probabilities(model, rows, text, 2).withColumn("p_positive", F.col("probability")[1])
 
 
-def rating_classifier(train: DataFrame, path: str) -> PipelineModel:
-    """Bernoulli naive Bayes over the five star classes, on words of title and body."""
-    prepared = train.withColumns(
-        {"__doc": F.concat_ws(" ", F.col("title"), F.col("text")), "__y": F.col("rating") - F.lit(1.0)}
-    )
-    nb = NaiveBayes(featuresCol="features", labelCol="__y", smoothing=1.0, modelType="bernoulli")
-    return fit_and_store(Pipeline(stages=[*text_features("__doc"), nb]), prepared, path)
+def _with_review_text(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("__doc", F.concat_ws(" ", "title", "text"))
+
+
+def rating_classifier(train: DataFrame, path: str) -> DataFrame:
+    """Word counts of title and body for each of the five star ratings, stored at ``path``."""
+    stars = _with_review_text(train).where(F.col("rating").isin(1, 2, 3, 4, 5))
+    return fit_word_classes(stars.withColumn("__class", F.col("rating") - 1), path, "__doc", "__class", 5)
 
 
-def predict_rating(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_rating(model: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with ``predicted_rating``: the expected star rating under the class
     probabilities (class ``k`` is ``k + 1`` stars)."""
-    scored = model.transform(rows.withColumn("__doc", F.concat_ws(" ", F.col("title"), F.col("text"))))
-    expected = F.aggregate(
-        F.transform(vector_to_array("probability"), lambda p, i: p * (i + 1)), F.lit(0.0), lambda a, b: a + b
-    )
+    scored = class_probabilities(model, _with_review_text(rows), "__doc", 5)
+    expected = F.aggregate(F.transform("probability", lambda p, i: p * (i + 1)), F.lit(0.0), lambda a, b: a + b)
     return scored.withColumn("predicted_rating", expected)
 
 
+def fit_and_store(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
+    """Fits ``pipeline``, saves it to ``path`` (replacing), and returns the model loaded back."""
+    pipeline.fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 FARE_INPUTS = ("trip_distance", "duration_minutes", "pickup_hour", "pickup_weekday", "PULocationID", "DOLocationID")
 
 

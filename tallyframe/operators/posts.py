@@ -27,6 +27,13 @@ def raw_length_by_label(posts: DataFrame, text: str = "tweet", label: str = "lab
     return posts.groupBy(label).agg(F.avg(text_length(text)).alias("avg_tweet_length"))
 
 
+def raw_summary(posts: DataFrame, text: str = "tweet", label: str = "label") -> DataFrame:
+    """Posts and mean raw text length per label, from one aggregate."""
+    return posts.groupBy(label).agg(
+        F.count(F.lit(1)).alias("tweet_count"), F.avg(text_length(text)).alias("avg_tweet_length")
+    )
+
+
 def clean_length_by_label(posts: DataFrame, text: str = "tweet", label: str = "label") -> DataFrame:
     """Mean cleaned text length per label; text cleaned to nothing counts 0."""
     return posts.groupBy(label).agg(F.avg(text_length(clean_text(text))).alias("avg_tweet_length"))

@@ -83,8 +83,12 @@ def raw_text_job(spark: SparkSession, src: str, out: str) -> DataFrame:
     """
     posts = scan_csv(spark, src)
     base = out.rstrip("/")
-    sink_csv(post_ops.label_counts(posts), f"{base}/label_count", single_part=True, text=True)
-    sink_csv(post_ops.raw_length_by_label(posts), f"{base}/avg_length", single_part=True, text=True)
+    summary = post_ops.raw_summary(posts).persist()  # one row per label, so the posts are read once
+    try:
+        sink_csv(summary.select("label", "tweet_count"), f"{base}/label_count", single_part=True, text=True)
+        sink_csv(summary.select("label", "avg_tweet_length"), f"{base}/avg_length", single_part=True, text=True)
+    finally:
+        summary.unpersist()
     counts = spark.read.options(header="true", **TEXT_CSV_READ).schema(LABEL_COUNT_SCHEMA).csv(f"{base}/label_count")
     lengths = spark.read.options(header="true", **TEXT_CSV_READ).schema(AVG_LENGTH_SCHEMA).csv(f"{base}/avg_length")
     joined = counts.join(lengths, counts["label"].eqNullSafe(lengths["label"]), "full")

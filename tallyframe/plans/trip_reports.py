@@ -16,7 +16,7 @@ from tallyframe.operators import profile
 from tallyframe.operators import trips as ops
 from tallyframe.operators.graph import weighted_pagerank
 from tallyframe.operators.slicing import global_rank
-from tallyframe.session import scratch, table
+from tallyframe.session import cut_lineage, scratch, table
 from tallyframe.sources.files import sink_csv, sink_parquet
 
 TRIPS = "taxi_trips"
@@ -499,15 +499,15 @@ def parse_timestamp_report(texts: DataFrame) -> DataFrame:
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones ranked by weighted PageRank over the pickup-to-drop-off trip graph."""
     trips, zones = _trips(spark, tables_dir), _zones(spark, tables_dir)
+    # The trips are read once; nodes and links both come from the stored zone pairs.
+    edges = cut_lineage(
+        trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    )
     nodes = (
         zones.select(F.col("LocationID").alias("node"))
-        .unionByName(trips.select(F.col("PULocationID").alias("node")))
-        .unionByName(trips.select(F.col("DOLocationID").alias("node")))
+        .unionByName(edges.select(F.explode(F.array("src", "dst")).alias("node")))
         .where(F.col("node").isNotNull())
     )
-    edges = trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
     scores = weighted_pagerank(nodes, edges)
     ranked = global_rank(scores, [F.col("score").desc(), F.col("node").asc()])
     return ranked.select(F.col("node").alias("zone_id"), "score", "rank")

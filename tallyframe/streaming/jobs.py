@@ -208,12 +208,16 @@ def ingest_review_lines(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bad = F.col(f"r.{CORRUPT_RECORD}").isNotNull() | F.col("r").isNull()
-        batch.where(~bad).select(*[F.col(f"r.{n}").alias(n) for n in names]).write.mode("overwrite").parquet(
-            f"{table}/batch={batch_id}"
-        )
-        batch.where(bad).select(F.col("value").alias("line")).write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}"
-        )
+        batch.persist()  # both writes use the lines as parsed once
+        try:
+            batch.where(~bad).select(*[F.col(f"r.{n}").alias(n) for n in names]).write.mode("overwrite").parquet(
+                f"{table}/batch={batch_id}"
+            )
+            batch.where(bad).select(F.col("value").alias("line")).write.mode("overwrite").parquet(
+                f"{quarantine}/batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     return (
         parsed.writeStream.foreachBatch(write_batch)

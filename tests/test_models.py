@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyframe.operators import learn
@@ -29,6 +32,40 @@ def test_post_sentiment_auc_on_held_out_fold(spark, mid_dir):
     assert _auc([(r.p_positive, int(r.label)) for r in scored]) >= 0.80
 
 
+def test_text_classifier_matches_naive_bayes_by_hand(spark, tmp_path):
+    train = [("good fine", 1), ("Good, good day", 1), ("bad day", 0), (None, 0), ("", 1)]
+    model = learn.fit_word_classes(spark.createDataFrame(train, "t string, y int"), str(tmp_path / "m"), "t", "y", 2)
+    asked = [("good", 0), ("bad day bad", 1), ("never seen", 2), ("", 3), (None, 4)]
+    got = learn.class_probabilities(model, spark.createDataFrame(asked, "t string, i int"), "t", 2).collect()
+
+    def split(text):
+        return set(re.findall("[a-z]+", (text or "").lower()))
+
+    size = [sum(y == k for _, y in train) for k in (0, 1)]
+    known = set().union(*(split(t) for t, _ in train))
+    for row in got:
+        odds = []
+        for k in (0, 1):
+            # Buckets that no training text hit differ between the classes too.
+            odds.append(math.log((size[k] + 1) / (len(train) + 2)))
+            unseen = len(split(row.t) - known)
+            odds[k] += unseen * math.log(1 / (size[k] + 2))
+            odds[k] += (learn.TEXT_FEATURES - len(known) - unseen) * math.log((size[k] + 1) / (size[k] + 2))
+            for word in known:
+                p = (sum(y == k and word in split(t) for t, y in train) + 1) / (size[k] + 2)
+                odds[k] += math.log(p if word in split(row.t) else 1 - p)
+        top = max(odds)
+        expected = [math.exp(o - top) / sum(math.exp(x - top) for x in odds) for o in odds]
+        assert np.allclose(row.probability, expected, rtol=1e-6), (row, expected)
+
+
+def test_text_classifier_without_training_rows_is_undecided(spark, tmp_path):
+    none = spark.createDataFrame([], "t string, y int")
+    model = learn.fit_word_classes(none, str(tmp_path / "m"), "t", "y", 2)
+    row = learn.class_probabilities(model, spark.createDataFrame([("a b",)], "t string"), "t", 2).first()
+    assert row.probability == [0.5, 0.5]
+
+
 def test_fare_model_beats_the_mean_on_unseen_trips(spark, mid_dir):
     scored = models.fare_model(spark, mid_dir)
     unseen = scored.where(~F.col("in_training") & learn.plausible_fare())
