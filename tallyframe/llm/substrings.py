@@ -83,9 +83,13 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         key, content, doc, place = map(np.concatenate, found)
         order = np.lexsort((place, doc, content))
-        later = np.zeros(len(order), dtype=bool)
-        same = content[order][1:] == content[order][:-1]
-        later[order[1:][same]] = True
+        key, content, doc, place = (column[order] for column in (key, content, doc, place))
+        # Rows that repeat a document bring its runs again; those are no later ones.
+        other = np.ones(len(order), dtype=bool)
+        other[1:] = (content[1:] != content[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])
+        key, content, doc, place = (column[other] for column in (key, content, doc, place))
+        later = np.zeros(len(key), dtype=bool)
+        later[1:] = content[1:] == content[:-1]
         # Settled runs only pass through; any partition will do for them.
         key = np.where(later, mix(place.astype(np.uint64) ^ doc.astype(np.uint64)).astype(np.uint32).view(np.int32), key)
         content = np.where(later, 0, np.where(content == 0, 1, content))
@@ -149,11 +153,20 @@ def _open_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads open runs in the order key, doc, place and finds the windows that came before."""
-    held_key, held = None, np.zeros(0, np.uint64)
+    held_key, held, last_run = None, np.zeros(0, np.uint64), None
     for batch in batches:
         if not batch.num_rows:
             continue
         key, doc, place = (batch.column(c).to_numpy() for c in ("key", "doc", "place"))
+        # Rows that repeat a document bring its runs again; those did not come before.
+        other = np.ones(len(key), dtype=bool)
+        other[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])
+        other[0] = (key[0], doc[0], place[0]) != last_run
+        last_run = (key[-1], doc[-1], place[-1])
+        if not other.any():
+            continue
+        batch = batch.filter(pa.array(other))
+        key, doc, place = key[other], doc[other], place[other]
         blob = batch.column("bytes")
         edges = np.frombuffer(blob.buffers()[1], dtype=np.int32)[blob.offset : blob.offset + len(blob) + 1].astype(np.int64)
         data = np.frombuffer(blob.buffers()[2], dtype=np.uint8)[edges[0] : edges[-1]]

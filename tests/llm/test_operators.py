@@ -69,6 +69,19 @@ def test_removed_repeats_equal_brute_force(spark, docs, batch):
         assert (sum(s["length"] for s in row["spans"]), bytes(row["kept"])) == wanted[row["doc_id"]], row["doc_id"]
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+@pytest.mark.parametrize("name", [5, None])
+def test_rows_that_repeat_a_document_keep_its_text(spark, name, parts):
+    passage = _words(1, 30)
+    first, second = f"{_words(2, 30)} {passage} {_words(3, 30)}", f"{_words(4, 30)} {passage} {_words(5, 30)}"
+    rows = spark.sparkContext.parallelize([(name, first), (9, second)] * 2, parts)
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=False).collect()
+    wanted = _repeats({0: first, 9: second}, substrings.WINDOW)
+    assert len(got) == 4
+    for row in got:
+        assert (sum(s["length"] for s in row["spans"]), bytes(row["kept"])) == wanted[9 if row["doc_id"] == 9 else 0]
+
+
 def _similar(texts: dict[int, str], size: int) -> dict[int, int]:
     sets = {}
     for name, text in texts.items():
