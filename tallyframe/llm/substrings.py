@@ -4,7 +4,8 @@ The work follows external induced suffix sorting. Only sampled suffixes are sort
 the anchor of a window, the position with the smallest hash of ``GRAM`` bytes. Neighbouring
 windows with one anchor form a run, and a run travels as a small tuple that Spark sorts on disk.
 Equal neighbours in that order settle whole runs. What the sampled order leaves open, runs that
-share an anchor but differ around it, is induced from their bytes in a second, smaller sort.
+share an anchor but differ around it, is induced from their bytes in a second, smaller sort;
+runs of a frequent anchor are split into windows there, so that many tasks share them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyframe.llm.textbytes import chunks, mix, prefix_hash, span_hash, text_bytes
+from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
 
 # Length of the strings that are looked for, and of the part that anchors them.
 WINDOW = 100
 GRAM = 32
 
+# Open runs of one anchor that a task compares by their bytes; those of more frequent anchors
+# are dealt out window by window.
+HELD_RUNS = 10_000
+_SENT_WINDOWS = 1 << 20
+
 # A place packs a window's start, 16 bits of its text's checksum, and the number of windows.
 _CHECK, _COUNT = 8, 0xFF
 _START = 24
@@ -68,6 +75,20 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...
     return key, content.view(np.int64), text, start - bounds[text], count
 
 
+def _earliest(content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of equal contents, in the given order, and a mark on those that come later.
+
+    Rows that repeat a document bring its contents again; those do not come later.
+    """
+    order = np.lexsort((place, doc, content))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = content[order][1:] != content[order][:-1]
+    first = order[new][np.cumsum(new) - 1]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+    return np.sort(order[new]), later
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One tuple per run; of equal runs in a batch only the earliest can be the first of all."""
     for batch in batches:
@@ -82,14 +103,7 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not found[0]:
             continue
         key, content, doc, place = map(np.concatenate, found)
-        order = np.lexsort((place, doc, content))
-        key, content, doc, place = (column[order] for column in (key, content, doc, place))
-        # Rows that repeat a document bring its runs again; those are no later ones.
-        other = np.ones(len(order), dtype=bool)
-        other[1:] = (content[1:] != content[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])
-        key, content, doc, place = (column[other] for column in (key, content, doc, place))
-        later = np.zeros(len(key), dtype=bool)
-        later[1:] = content[1:] == content[:-1]
+        _, later = _earliest(content, doc, place)
         # Settled runs only pass through; any partition will do for them.
         key = np.where(later, mix(place.astype(np.uint64) ^ doc.astype(np.uint64)).astype(np.uint32).view(np.int32), key)
         content = np.where(later, 0, np.where(content == 0, 1, content))
@@ -133,28 +147,83 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_content, last_doc, last_place = key[-1], content[-1], doc[-1], place[-1]
 
 
+def _window_hashes(data: np.ndarray, edges: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hashes of the ``count`` windows of every run, whose bytes lie between its ``edges``."""
+    hashes = [np.zeros(0, np.uint64)]
+    for first, end, part, inner in chunks(data, edges):
+        counts = count[first:end]
+        begin = np.repeat(inner[:-1], counts) + _offsets(counts)
+        hashes.append(span_hash(prefix_hash(part), begin, begin + WINDOW))
+    return np.concatenate(hashes)
+
+
+def _offsets(count: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for the windows of every run."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _flagged(seen: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring windows of a run that are ``seen``, as the run's number and their place."""
+    count = place & _COUNT
+    run, offset = np.repeat(np.arange(len(place)), count), _offsets(count)
+    edge = np.diff(np.concatenate([[False], seen, [False]]).astype(np.int8))
+    cut = np.zeros(len(seen) + 1, dtype=bool)
+    cut[np.cumsum(count)[:-1]] = True
+    begin = np.flatnonzero((edge == 1)[:-1] | (cut[:-1] & seen))
+    end = np.flatnonzero((edge == -1)[1:] | (cut[1:] & seen)) + 1
+    run = run[begin]
+    return run, (((place[run] >> _START) + offset[begin]) << _START) | (place[run] & (0xFFFF << _CHECK)) | (end - begin)
+
+
 def _open_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every open run."""
+    """The bytes of every open run, or its single windows if its anchor is frequent.
+
+    A window's key is its hash, and its bytes are empty. Of equal windows only the earliest can
+    be the first of all; the others are settled here and pass through with null bytes.
+    """
+    names = ["key", "doc", "place", "bytes"]
     for batch in batches:
         data, bounds = text_bytes(batch.column("text"))
         lists = batch.column("runs")
         owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
         runs = lists.flatten()
-        key, place = runs.field("key").to_numpy(), runs.field("place").to_numpy()
+        key, place, frequent = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "frequent"))
         fits = batch.column("check").to_numpy()[owner] == (place >> _CHECK) & 0xFFFF
-        key, place, owner = key[fits], place[fits], owner[fits]
-        start = bounds[owner] + (place >> _START)
-        size = (place & _COUNT) + WINDOW - 1
-        edges = np.concatenate([[0], np.cumsum(size)])
-        own = data[np.repeat(start - edges[:-1], size) + np.arange(edges[-1])]
-        packed = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
-        yield pa.record_batch([pa.array(key), batch.column("doc").take(pa.array(owner)), pa.array(place), packed], names=["key", "doc", "place", "bytes"])
+        doc = batch.column("doc").to_numpy()[owner]
+
+        def packed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            start = bounds[owner[rows]] + (place[rows] >> _START)
+            size = (place[rows] & _COUNT) + WINDOW - 1
+            edges = np.concatenate([[0], np.cumsum(size)])
+            return data[np.repeat(start - edges[:-1], size) + np.arange(edges[-1])], edges
+
+        rows = np.flatnonzero(fits & ~frequent)
+        own, edges = packed(rows)
+        blob = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
+        yield pa.record_batch([pa.array(key[rows].astype(np.int64)), pa.array(doc[rows]), pa.array(place[rows]), blob], names=names)
+
+        rows = np.flatnonzero(fits & frequent)
+        for rows in np.array_split(rows, 1 + int((place[rows] & _COUNT).sum()) // _SENT_WINDOWS):
+            if not len(rows):
+                continue
+            count = place[rows] & _COUNT
+            window = _window_hashes(*packed(rows), count).view(np.int64)
+            docs = np.repeat(doc[rows], count)
+            places = np.repeat(place[rows] & ~np.int64(_COUNT), count) + (_offsets(count) << _START) + 1
+            sent, later = _earliest(window, docs, places)
+            yield pa.record_batch([pa.array(window[sent]), pa.array(docs[sent]), pa.array(places[sent]), pa.array([b""] * len(sent), pa.binary())], names=names)
+            run, found = _flagged(later, place[rows])
+            spread = mix(found.astype(np.uint64) ^ doc[rows][run].astype(np.uint64)).view(np.int64)
+            yield pa.record_batch([pa.array(spread), pa.array(doc[rows][run]), pa.array(found), pa.nulls(len(run), pa.binary())], names=names)
 
 
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads open runs in the order key, doc, place and finds the windows that came before."""
     held_key, held, last_run = None, np.zeros(0, np.uint64), None
     for batch in batches:
+        settled = batch.column("bytes").is_null()
+        yield batch.filter(settled).select(["doc", "place"])
+        batch = batch.filter(pa.compute.invert(settled))
         if not batch.num_rows:
             continue
         key, doc, place = (batch.column(c).to_numpy() for c in ("key", "doc", "place"))
@@ -169,17 +238,13 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, doc, place = key[other], doc[other], place[other]
         blob = batch.column("bytes")
         edges = np.frombuffer(blob.buffers()[1], dtype=np.int32)[blob.offset : blob.offset + len(blob) + 1].astype(np.int64)
-        data = np.frombuffer(blob.buffers()[2], dtype=np.uint8)[edges[0] : edges[-1]]
+        data = np.frombuffer(blob.buffers()[2], dtype=np.uint8)[edges[0] : edges[-1]] if edges[-1] else np.zeros(0, np.uint8)
         edges = edges - edges[0]
         count = place & _COUNT
-        hashes = []
-        for first, end, part, inner in chunks(data, edges):
-            counts = count[first:end]
-            begin = np.repeat(inner[:-1], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            hashes.append(span_hash(prefix_hash(part), begin, begin + WINDOW))
-        window = np.concatenate(hashes)
         run = np.repeat(np.arange(len(key)), count)
-        offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+        single = np.diff(edges) == 0
+        window = key[run].astype(np.uint64)
+        window[~single[run]] = _window_hashes(data, edges, np.where(single, 0, count))
         mixed = window ^ mix(key[run].astype(np.uint64))
         order = np.argsort(mixed, kind="stable")
         seen = np.zeros(len(window), dtype=bool)
@@ -192,13 +257,8 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = key[run] == key[-1]
         held = np.unique(np.concatenate([held if held_key == key[-1] else held[:0], window[last]]))
         held_key = key[-1]
-        edge = np.diff(np.concatenate([[False], seen, [False]]).astype(np.int8))
-        cut = np.zeros(len(seen) + 1, dtype=bool)
-        cut[np.cumsum(count)[:-1]] = True
-        begin = np.flatnonzero((edge == 1)[:-1] | (cut[:-1] & seen))
-        end = np.flatnonzero((edge == -1)[1:] | (cut[1:] & seen)) + 1
-        found = (((place[run[begin]] >> _START) + offset[begin]) << _START) | (place[run[begin]] & (0xFFFF << _CHECK)) | (end - begin)
-        yield pa.record_batch([pa.array(doc[run[begin]]), pa.array(found)], names=["doc", "place"])
+        run, found = _flagged(seen, place)
+        yield pa.record_batch([pa.array(doc[run]), pa.array(found)], names=["doc", "place"])
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
@@ -219,8 +279,11 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     ordered = tuples.repartition("key").sortWithinPartitions("key", "content", "doc", "place")
     settled = cut_lineage(ordered.mapInArrow(_settle, "key int, doc long, place long, open boolean"))
 
-    runs = settled.where("open").groupBy("doc").agg(F.collect_list(F.struct("key", "place")).alias("runs"))
-    opened = named.join(runs, "doc").mapInArrow(_open_bytes, "key int, doc long, place long, bytes binary")
+    runs = settled.where("open")
+    frequent = cut_lineage(runs.groupBy("key").count().where(F.col("count") > HELD_RUNS).select("key", F.lit(True).alias("frequent")))
+    runs = runs.join(sized_broadcast(frequent), "key", "left").withColumn("frequent", F.col("frequent").isNotNull())
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "place", "frequent")).alias("runs"))
+    opened = named.join(runs, "doc").mapInArrow(_open_bytes, "key long, doc long, place long, bytes binary")
     induced = opened.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(_induce, "doc long, place long")
 
     ranges = settled.where("not open").select("doc", "place").unionByName(induced).groupBy("doc").agg(F.collect_list("place").alias("places"))

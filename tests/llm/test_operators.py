@@ -82,6 +82,33 @@ def test_rows_that_repeat_a_document_keep_its_text(spark, name, parts):
         assert (sum(s["length"] for s in row["spans"]), bytes(row["kept"])) == wanted[9 if row["doc_id"] == 9 else 0]
 
 
+def test_runs_of_a_frequent_anchor_spread_over_many_groups(spark, monkeypatch):
+    line = _words(1, 23)
+    texts = {k: f"{_words(100 + k, 30)} {line} {_words(500 + k, 30)}" for k in range(200)}
+    induce = substrings._induce
+
+    def watched(batches):
+        sizes = Counter()
+
+        def seen():
+            for batch in batches:
+                sizes.update(batch.column("key").to_pylist())
+                yield batch
+
+        yield from induce(seen())
+        assert max(sizes.values(), default=0) <= 20
+
+    monkeypatch.setattr(substrings, "HELD_RUNS", 20, raising=False)
+    monkeypatch.setattr(substrings, "_induce", watched)
+    rows = [(k, text) for k, text in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[0], rows[7]], "doc_id long, text string").repartition(3)
+    wanted = _repeats(texts, substrings.WINDOW)
+    got = substrings.remove_repeats(docs, whole_characters=False).collect()
+    assert len(got) == 202
+    for row in got:
+        assert (sum(s["length"] for s in row["spans"]), bytes(row["kept"])) == wanted[row["doc_id"]]
+
+
 def _similar(texts: dict[int, str], size: int) -> dict[int, int]:
     sets = {}
     for name, text in texts.items():
