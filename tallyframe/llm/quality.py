@@ -282,14 +282,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Text statistics, perplexity, base rules and verdict per document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Rows without a language form a group of
-    their own. A language's band is centred on the median code length of its texts that pass
-    the base rules; it is wider for short texts, whose mean code length varies more. A null
+    their own. A language's band is centred on the median code length of its different texts that
+    pass the base rules, so that copies don't narrow it; it is wider for short texts, whose mean code length varies more. A null
     text counts as empty, and a text too short to have a perplexity is judged by the base
     rules alone. Repeated rows are judged alike; other columns are left out.
     """
-    named = docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("language"), "text")
+    named = docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("language"), F.xxhash64("text").alias("digest"), "text")
     measured = cut_lineage(measure_texts(named, fit_language_models(named)).withColumn("base_failed", base_failed()))
-    quartiles = measured.where(~F.col("base_failed")).groupBy("language").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    different = measured.where(~F.col("base_failed")).groupBy("language", "digest").agg(F.min("bits").alias("bits"))
+    quartiles = different.groupBy("language").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"))
     bands = quartiles.select("language", F.col("q")[1].alias("middle"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
     width = BAND_RANGES * F.col("spread") + SHORT_TEXT_BITS / F.sqrt("n_grams")
     inside = F.coalesce(F.abs(F.col("bits") - F.col("middle")) <= width, F.lit(True))

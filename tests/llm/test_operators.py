@@ -163,6 +163,13 @@ def test_text_statistics_equal_brute_force(docs):
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_copies_of_one_text_do_not_narrow_the_band(spark):
+    texts = [_words(k, 800, "abcdefgh"[: 4 + k % 5]) for k in range(40)]
+    rows = [(k, text, "xx") for k, text in enumerate(texts + texts[:1] * 120)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id < 40")
+    assert judged.where("kept").count() == 40
+
+
 def test_mix_reaches_its_targets(docs):
     plan = mixing.plan_mix(docs)
     sources = plan.groupBy("source").agg(
