@@ -1,10 +1,10 @@
 """Removal of long byte strings that already occur earlier in the corpus.
 
-The work follows external induced suffix sorting. Only sampled suffixes are sorted: those at
-the anchor of a window, the position with the smallest hash of ``GRAM`` bytes. Neighbouring
-windows with one anchor form a run, and a run travels as a small tuple that Spark sorts on disk.
-Equal neighbours in that order settle whole runs. What the sampled order leaves open, runs that
-share an anchor but differ around it, is induced from their bytes in a second, smaller sort;
+Windows of ``WINDOW`` bytes are compared by their hashes. Each has an anchor, the position with
+the smallest hash of ``GRAM`` bytes. Neighbouring windows with one anchor form a run, and a run
+travels as a small tuple that Spark sorts on disk by the hashes of its anchor and its bytes.
+Equal neighbours in that order settle whole runs. What this leaves open, runs that share an
+anchor but differ around it, is settled window by window from their bytes in a second sort;
 runs of a frequent anchor are split into windows there, so that many tasks share them.
 """
 
