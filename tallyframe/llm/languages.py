@@ -145,7 +145,7 @@ def fit_language_trees(labelled: DataFrame, texts_per_language: int = FIT_TEXTS_
     bounded by the chosen texts, reach the driver.
     """
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return build_trees(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), ())
     spread = 1 << 30

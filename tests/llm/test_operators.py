@@ -246,6 +246,13 @@ def test_held_out_languages_and_toxicity(spark, mid_dir):
     assert area >= 0.85 and scored.loc[~toxic, "predicted"].mean() <= 0.02
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = [(_words(k, 40, "aaaabcd"), "xx") for k in range(30)] + [(_words(k, 40, "abcdddd"), "yy") for k in range(30)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    trees = languages.fit_language_trees(spark.createDataFrame(texts + texts[:1] * 6000, "text string, lang string"), texts_per_language=30)
+    assert languages.identify_languages(docs, trees).where("lang = lang_pred").count() == 60
+
+
 def test_empty_tables(spark, empty, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (
