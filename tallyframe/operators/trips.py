@@ -12,6 +12,7 @@ Counts include rows whose measures are NULL; means and sums skip NULLs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -473,19 +474,21 @@ def trip_speed_outliers(trips: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) ->
     return agg.withColumn("fast_share", F.when(F.col("timed_trips") > 0, F.col("fast_trips") / F.col("timed_trips")))
 
 
-def summaries_in_one_pass(trips: DataFrame) -> dict[str, DataFrame]:
+def summaries_in_one_pass(trips: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The trip, fare and (when time keys exist) hourly summaries from a single scan.
 
     One ``GROUPING SETS`` aggregate computes all three: every row is expanded once per set
     inside the scan task, partial aggregates are shuffled once, and the small combined result
     is checkpointed and split by grouping set. The source is read once instead of once per
-    summary. Keys are ``agg_by_trip``, ``agg_by_fare`` and ``agg_by_time``.
+    summary. Keys are ``agg_by_trip``, ``agg_by_fare`` and ``agg_by_time``. With ``by`` each
+    summary is made per value of those columns, which come first.
     """
     require_columns(trips, ["passenger_count", "trip_distance", "fare_amount"])
     if not {"trip_date", "trip_hour"} <= set(trips.columns):
         trips = with_time_parts(trips)
     timed = {"trip_date", "trip_hour"} <= set(trips.columns)
     keyed = trips.select(
+        *by,
         "passenger_count",
         distance_band("trip_distance").alias("trip_category"),
         fare_band("fare_amount").alias("fare_category"),
@@ -494,7 +497,8 @@ def summaries_in_one_pass(trips: DataFrame) -> dict[str, DataFrame]:
         _num("fare_amount").alias("__f"),
     )
     sets = [["passenger_count", "trip_category"], ["fare_category"]] + ([["trip_date", "trip_hour"]] if timed else [])
-    keys = [c for s in sets for c in s]
+    keys = [*by, *(c for s in sets for c in s)]
+    sets = [[*by, *s] for s in sets]
     combined = keyed.groupingSets(sets, *keys).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.avg("__d").alias("__avg_d"),
@@ -502,17 +506,17 @@ def summaries_in_one_pass(trips: DataFrame) -> dict[str, DataFrame]:
         *[F.grouping(c).alias(f"__g_{c}") for c in ["passenger_count", "fare_category"] + (["trip_date"] if timed else [])],
     )
     combined = cut_lineage(combined)
-    by_trip = combined.where((F.col("__g_passenger_count") == 0)).select(
-        "passenger_count", "trip_category", F.col("__avg_d").alias("avg_trip_distance"),
+    by_trip = combined.where(F.col("__g_passenger_count") == 0).select(
+        *by, "passenger_count", "trip_category", F.col("__avg_d").alias("avg_trip_distance"),
         F.col("__avg_f").alias("avg_fare_amount"), F.col("__rows").alias("count"),
     )
     by_fare = combined.where(F.col("__g_fare_category") == 0).select(
-        "fare_category", F.col("__rows").alias("count"), F.col("__avg_f").alias("avg_fare")
+        *by, "fare_category", F.col("__rows").alias("count"), F.col("__avg_f").alias("avg_fare")
     )
     out = {"agg_by_trip": by_trip, "agg_by_fare": by_fare}
     if timed:
         out["agg_by_time"] = combined.where(F.col("__g_trip_date") == 0).select(
-            "trip_date", "trip_hour", F.col("__rows").alias("trips"),
+            *by, "trip_date", "trip_hour", F.col("__rows").alias("trips"),
             F.col("__avg_f").alias("avg_fare"), F.col("__avg_d").alias("avg_trip_distance"),
         )
     return out

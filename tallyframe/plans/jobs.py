@@ -15,7 +15,7 @@ Command line::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tallyframe.operators import posts as post_ops
 from tallyframe.operators import trips as trip_ops
+from tallyframe.operators.columns import find_column
 from tallyframe.session import cluster_settings, scratch, table
 from tallyframe.sources.export import export_results
 from tallyframe.sources.files import (
@@ -33,36 +34,57 @@ from tallyframe.sources.files import (
     sink_jsonl,
     sink_parquet,
 )
-from tallyframe.sources.ingest import ingest_periods, read_landed, read_sources, sources_for_periods
+from tallyframe.sources.ingest import finished_periods, ingest_periods, read_landed, read_sources, sources_for_periods
 
-# Stable names of the three trip summaries.
+# Stable names of the three trip summaries, and the columns they need; the first stands for any
+# pickup time column.
 TRIP_SUMMARY_NAMES = ("agg_by_trip", "agg_by_fare", "agg_by_time")
 TRIP_SUMMARY_COLUMNS = ("tpep_pickup_datetime", "passenger_count", "trip_distance", "fare_amount")
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str) -> DataFrame:
-    """Daily trip job: land months, summarise three ways, write Parquet and CSV, export.
+def land_trips(spark: SparkSession, sources: Mapping[str, str], table_path: str) -> None:
+    """Lands months of trips after checking that each has what the summaries need.
 
-    Layout under ``out``: ``trips`` (landed, partitioned by period), ``aggregated/<name>``
-    (Parquet), ``csv/<name>`` (one CSV part each) and ``export/<name>`` (published copies).
-    Returns ``(summary, exported, row_count)`` per summary name. A source that lacks one of
-    ``TRIP_SUMMARY_COLUMNS`` fails the job before anything is written.
+    The pickup time is the first column whose name holds ``pickup`` and ``datetime``, as
+    ``tpep_pickup_datetime`` does. Where months name it differently, it takes the name that the
+    table or else the first month has. Fails before anything is written.
     """
-    base = out.rstrip("/")
     found = read_sources(spark, sources)
-    missing = sorted({c for df in found.values() for c in TRIP_SUMMARY_COLUMNS if c not in df.columns})
+    missing = {c for df in found.values() for c in TRIP_SUMMARY_COLUMNS[1:] if c not in df.columns}
+    missing |= {TRIP_SUMMARY_COLUMNS[0] for df in found.values() if find_column(df) is None}
     if missing:
-        raise ValueError("missing required columns: " + ", ".join(missing))
-    ingest_periods(spark, sources, f"{base}/trips")
-    trips = read_landed(spark, f"{base}/trips")
-    for name, summary in trip_ops.summaries_in_one_pass(trips).items():
-        stored = sink_parquet(summary, f"{base}/aggregated/{name}")
-        sink_csv(spark.read.parquet(stored), f"{base}/csv/{name}", single_part=True)
-    report = export_results(spark, TRIP_SUMMARY_NAMES, f"{base}/aggregated", f"{base}/export")
+        raise ValueError("missing required columns: " + ", ".join(sorted(missing)))
+    landed = [read_landed(spark, table_path)] if finished_periods(spark, table_path) else []
+    name = next((c for c in map(find_column, [*landed, *found.values()]) if c), None)
+    ingest_periods(spark, sources, table_path, lambda df: df.withColumnRenamed(find_column(df), name))
+
+
+def publish_summaries(spark: SparkSession, trips: DataFrame, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """Writes the three trip summaries and replaces earlier ones.
+
+    Layout under ``out``: ``aggregated/<name>`` (Parquet), ``csv/<name>`` (one CSV part each) and
+    ``export/<name>`` (published copies). Returns ``(summary, exported, row_count)`` per name.
+    """
+    for name, summary in trip_ops.summaries_in_one_pass(trips, by).items():
+        stored = sink_parquet(summary, f"{out}/aggregated/{name}")
+        sink_csv(spark.read.parquet(stored), f"{out}/csv/{name}", single_part=True)
+    report = export_results(spark, TRIP_SUMMARY_NAMES, f"{out}/aggregated", f"{out}/export")
     return report.select(F.col("name").alias("summary"), "exported", "row_count")
 
 
+def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str) -> DataFrame:
+    """Daily trip job: land months in ``out/trips``, then summarise and publish all landed trips.
+
+    A source that lacks a column the summaries need fails the job before anything is written.
+    Corrected months are sent again the same way: only they are replaced, and the summaries are
+    made anew over all months. See ``publish_summaries`` for the files and the rows returned.
+    """
+    base = out.rstrip("/")
+    land_trips(spark, sources, f"{base}/trips")
+    return publish_summaries(spark, read_landed(spark, f"{base}/trips"), base)
+
+
 def clean_text_job(spark: SparkSession, src: str, out: str) -> DataFrame:
     """Post CSV to a Parquet summary of mean cleaned length per label; returns the summary."""
     posts = scan_csv(spark, src)

@@ -2,22 +2,25 @@
 
 Months are read one by one (a plain multi-path read fails when a column is ``double`` in one
 file and ``bigint`` in another), their column names lower-cased and their columns cast to the
-widest type per name, so that no value is cut. Every period is written to its own partition
-folder: only the periods named are replaced, also by a month without rows. A folder holds data
-files only once its write has committed, so a period whose write did not finish is absent.
+widest type per name, so that no value is cut. Every period has its own partition folder: only
+the periods named are written, also when a month has no rows, and no other folder is touched.
+Months that landed with a narrower type are widened when the table is read.
+
+A period counts as landed once its folder holds the success marker that Spark writes last. Until
+then readers leave it out, and an incremental load lands it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from tallyframe.operators.columns import normalize_names
-from tallyframe.session import cut_lineage
 
 PERIOD = "period"
 # Numeric types from narrow to wide.
@@ -79,55 +82,76 @@ def unified_types(schemas: Sequence[StructType]) -> dict[str, DataType]:
     return chosen
 
 
-def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed table with every column that any period has."""
-    return spark.read.option("mergeSchema", "true").parquet(table_path)
+def finished_periods(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The folder of every period in the table whose write has finished, in order of period."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(f"{table_path.rstrip('/')}/{PERIOD}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [mark.getPath().getParent() for mark in found]
+    return dict(sorted((folder.getName().removeprefix(f"{PERIOD}="), folder.toString()) for folder in folders))
 
 
-def _period_path(table_path: str, period: str) -> str:
-    return f"{table_path.rstrip('/')}/{PERIOD}={period}"
+def _landed_schemas(spark: SparkSession, table_path: str) -> dict[str, StructType]:
+    """The schema of every finished period's folder, from one footer each."""
+    return {folder: spark.read.parquet(folder).schema for folder in finished_periods(spark, table_path).values()}
 
 
-def ingest_periods(spark: SparkSession, sources: Mapping[str, str], table_path: str) -> list[str]:
+def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """All finished periods with every column that any of them has, in its widest type.
+
+    Periods with the same schema are read by one scan, so a table whose months agree is one scan.
+    """
+    schemas = _landed_schemas(spark, table_path)
+    if not schemas:
+        raise MissingSourceError(f"no finished period in {table_path}")
+    types = unified_types(list(schemas.values()))
+    alike: dict[str, list[str]] = {}
+    for folder, schema in schemas.items():
+        alike.setdefault(schema.json(), []).append(folder)
+    scans = []
+    for folders in alike.values():
+        stored = schemas[folders[0]]
+        schema = StructType([*stored.fields, StructField(PERIOD, StringType())])
+        scan = spark.read.schema(schema).option("basePath", table_path).parquet(*folders)
+        held = set(stored.names)
+        columns = [(F.col(name) if name in held else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
+        scans.append(scan.select(*columns, PERIOD))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def ingest_periods(
+    spark: SparkSession, sources: Mapping[str, str], table_path: str, prepare: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> list[str]:
     """Lands ``sources`` (period -> path) into ``table_path``, replacing only those periods.
 
     Every source is opened before anything is written, so a missing month fails the job with
-    the table untouched. Where a source has a wider type than the landed table, the other
-    periods are written again with that type. Returns the periods landed.
+    the table untouched. ``prepare`` may adapt a source after its names are lower-cased. A stop
+    leaves the periods that were not named as they were. Returns the periods landed.
     """
     if not sources:
         return []
-    frames = read_sources(spark, sources)
-    schemas = [StructType([f for f in df.schema.fields if f.name != PERIOD]) for df in frames.values()]
-    if _read_table(spark, table_path) is not None:
-        landed = read_landed(spark, table_path)
-        before = {f.name: f.dataType for f in landed.schema.fields if f.name != PERIOD}
-        schemas.append(StructType([f for f in landed.schema.fields if f.name != PERIOD]))
-        types = unified_types(schemas)
-        if any(types[name] != kind for name, kind in before.items()):
-            for row in landed.select(F.col(PERIOD).cast("string").alias(PERIOD)).distinct().collect():
-                if row[PERIOD] not in frames:
-                    frames[row[PERIOD]] = cut_lineage(spark.read.parquet(_period_path(table_path, row[PERIOD])))
-    types = unified_types(schemas)
+    frames = {period: prepare(df).drop(PERIOD) for period, df in read_sources(spark, sources).items()}
+    landed = _landed_schemas(spark, table_path)
+    types = unified_types([*landed.values(), *(df.schema for df in frames.values())])
     for period, df in frames.items():
-        columns = [F.col(name).cast(types[name]).alias(name) for name in df.columns if name != PERIOD]
-        df.select(*columns).write.mode("overwrite").parquet(_period_path(table_path, period))
+        columns = [F.col(name).cast(types[name]).alias(name) for name in df.columns]
+        df.select(*columns).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{PERIOD}={period}")
     return list(sources)
 
 
 def ingest_new_periods(spark: SparkSession, sources: Mapping[str, str], table_path: str) -> list[str]:
     """Lands only the periods the table does not hold yet; returns the periods landed.
 
-    A period is present once its partition folder can be read, with or without rows, so a rerun
-    or a restart after a stop lands each month once and leaves months already present as they were.
+    A period whose write did not finish is landed again, so a restart after a stop lands each
+    month once and leaves months already present, with or without rows, as they were.
     """
-    todo = {p: path for p, path in sources.items() if _read_table(spark, _period_path(table_path, p)) is None}
-    return ingest_periods(spark, todo, table_path)
+    present = finished_periods(spark, table_path)
+    return ingest_periods(spark, {p: path for p, path in sources.items() if p not in present}, table_path)
 
 
 def period_totals(spark: SparkSession, table_path: str, amount: str = "fare_amount") -> DataFrame:
     """Per landed period: rows stored and the sum of non-NULL ``amount``."""
     table = read_landed(spark, table_path)
-    return table.groupBy(F.col(PERIOD).cast("string").alias(PERIOD)).agg(
+    return table.groupBy(PERIOD).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(F.col(amount).cast("double")).alias("fare_total")
     )

@@ -94,3 +94,18 @@ def test_converted_feed_always_has_the_corrupt_record_column(spark, tmp_path):
 
     (tmp_path / "feed.jsonl").write_text('{"a": 1}\n')
     assert jobs.CORRUPT_RECORD in jobs.jsonl_to_parquet(spark, str(tmp_path / "feed.jsonl"), str(tmp_path / "out")).columns
+
+
+def test_trip_job_finds_the_pickup_column_by_name(spark, tmp_path):
+    from tallyframe.plans import jobs
+
+    # Made-up months of two fleets that name the pickup time differently.
+    for month, pickup in (("2026-01", "lpep_pickup_datetime"), ("2026-02", "Tpep_Pickup_Datetime")):
+        rows = [(dt.datetime(2026, int(month[-1]), 3, 8, 15), 1.0, 1.5, 9.0)]
+        spark.createDataFrame(rows, f"{pickup} timestamp_ntz, passenger_count double, trip_distance double, fare_amount double").write.parquet(f"{tmp_path}/{month}")
+    out = str(tmp_path / "out")
+    first = jobs.trip_summary_job(spark, {"2026-01": f"{tmp_path}/2026-01"}, out)
+    assert {tuple(r) for r in first.collect()} == {("agg_by_trip", True, 1), ("agg_by_fare", True, 1), ("agg_by_time", True, 1)}
+    jobs.trip_summary_job(spark, {"2026-02": f"{tmp_path}/2026-02"}, out)
+    hours = spark.read.parquet(f"{out}/aggregated/agg_by_time").collect()
+    assert {(r["trip_date"], r["trip_hour"], r["trips"]) for r in hours} == {("2026-01-03", 8, 1), ("2026-02-03", 8, 1)}

@@ -172,3 +172,32 @@ def test_landing_widens_types_and_replaces_by_empty_months(spark, tmp_path):
     assert ingest_new_periods(spark, {"2026-03": f"{tmp_path}/2026-03"}, table) == []
     ingest_periods(spark, {"2026-02": f"{tmp_path}/2026-03"}, table)
     assert [r["period"] for r in period_totals(spark, table).collect()] == ["2026-01"]
+
+
+def test_half_written_month_is_left_out_and_landed_again(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.createDataFrame([(float(k),) for k in range(100)], "fare_amount double").repartition(4).write.parquet(source)
+    table = tmp_path / "landed"
+    ingest_periods(spark, {"2026-01": source, "2026-02": source}, str(table))
+    # A stop while the second month is written leaves some of its files and no success marker.
+    folder = table / "period=2026-02"
+    (folder / "_SUCCESS").unlink()
+    for part in sorted(folder.glob("part-*"))[1:]:
+        part.unlink()
+    assert [(r["period"], r["row_count"]) for r in period_totals(spark, str(table)).collect()] == [("2026-01", 100)]
+    assert ingest_new_periods(spark, {"2026-01": source, "2026-02": source}, str(table)) == ["2026-02"]
+    assert {r["period"]: r["row_count"] for r in period_totals(spark, str(table)).collect()} == {"2026-01": 100, "2026-02": 100}
+
+
+def test_landing_a_wider_month_writes_no_other_month(spark, tmp_path):
+    table = tmp_path / "landed"
+    spark.createDataFrame([(1, "a")], "fare_amount int, flag string").write.parquet(f"{tmp_path}/1")
+    spark.createDataFrame([(2.5,)], "fare_amount double").write.parquet(f"{tmp_path}/2")
+    ingest_periods(spark, {"2026-01": f"{tmp_path}/1"}, str(table))
+    before = {p: p.stat().st_mtime_ns for p in (table / "period=2026-01").iterdir()}
+    ingest_periods(spark, {"2026-02": f"{tmp_path}/2"}, str(table))
+    assert {p: p.stat().st_mtime_ns for p in (table / "period=2026-01").iterdir()} == before
+    landed = read_landed(spark, str(table))
+    assert sorted(tuple(r) for r in landed.select("period", "fare_amount", "flag").collect()) == [("2026-01", 1.0, "a"), ("2026-02", 2.5, None)]
+    with pytest.raises(MissingSourceError):
+        read_landed(spark, str(tmp_path / "nothing"))
