@@ -39,6 +39,14 @@ def hour_of_day(ts: ColumnOrName) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: ColumnOrName) -> Column:
+    """The beginning of a zone-less timestamp's clock hour, zone-less too.
+
+    ``date_trunc`` would go through the session's time zone and move hours that it skips.
+    """
+    return F.timestamp_add("HOUR", hour_of_day(ts), _col(ts).cast("date").cast("timestamp_ntz"))
+
+
 def month_key(ts: ColumnOrName) -> Column:
     """Year and month of a zone-less timestamp as ``yyyy-MM`` text."""
     return F.substring(date_key(ts), 1, 7)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import clean_text, text_length
 from tallyframe.functions.time import epoch_millis_month
+from tallyframe.operators.running import running_sums
 
 
 def review_product_summary(reviews: DataFrame) -> DataFrame:
@@ -144,3 +145,40 @@ def rating_histogram(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("parent_asin").agg(
         F.count(F.lit(1)).alias("reviews"), *stars, F.count(F.when(~listed | F.col("rating").isNull(), 1)).alias("other_ratings")
     )
+
+
+BURST_MILLIS = 86_400_000
+
+
+def review_bursts(reviews: DataFrame, span: int = BURST_MILLIS) -> DataFrame:
+    """Each product family's fullest span of ``span`` milliseconds, and its rating against the usual.
+
+    Exact copies of a review count once. A span begins with a review and needn't follow calendar
+    days; among equally full ones the earliest counts. Reviews are first counted per family and
+    moment. Every moment then asks twice for the reviews before it: where its span begins and where
+    it ends. Running sums answer, so that no span is counted review by review and a family with
+    a large share of all reviews spreads over many tasks.
+    """
+    moments = reviews.dropDuplicates().groupBy("parent_asin", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    asked = F.array(
+        F.struct(F.col("timestamp").alias("at"), F.lit(1).alias("first"), F.col("n"), F.col("stars")),
+        F.struct((F.col("timestamp") + span).alias("at"), F.lit(0).alias("first"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("stars")),
+    )
+    marks = moments.select("parent_asin", "timestamp", F.col("n").alias("own_n"), F.col("stars").alias("own_stars"), F.inline(asked))
+    # An end comes before the reviews of its moment, which its span leaves out.
+    sums = running_sums(marks, ["parent_asin"], ["at", "first"], ["n", "stars"])
+    begins = F.col("first") == 1
+    inside = {c: F.sum(F.when(begins, F.col(f"own_{c}") - F.col(c)).otherwise(F.col(c))) for c in ("n", "stars")}
+    spans = sums.groupBy("parent_asin", "timestamp").agg(
+        inside["n"].alias("n"), inside["stars"].alias("stars"), F.max("own_n").alias("own_n"), F.max("own_stars").alias("own_stars")
+    )
+    fullest = F.max(F.struct("n", (-F.col("timestamp")).alias("early"), "stars")).alias("burst")
+    families = spans.groupBy("parent_asin").agg(F.sum("own_n").alias("reviews"), F.sum("own_stars").alias("stars"), fullest)
+    return families.select(
+        "parent_asin",
+        "reviews",
+        (F.col("stars") / F.col("reviews")).alias("avg_rating"),
+        F.col("burst.n").alias("burst_reviews"),
+        (-F.col("burst.early")).alias("burst_start"),
+        (F.col("burst.stars") / F.col("burst.n")).alias("burst_rating"),
+    )

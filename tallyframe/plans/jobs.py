@@ -10,6 +10,7 @@ Command line::
     python -m tallyframe.plans.jobs raw-text --input posts.csv --output out/
     python -m tallyframe.plans.jobs reviews-to-parquet --input feed.jsonl --output out/
     python -m tallyframe.plans.jobs trips --input 'raw/yellow_tripdata_{period}.parquet' --periods 2026-01 2026-02 --output out/
+    python -m tallyframe.plans.jobs restate-trips --input 'corrected/{period}.parquet' --periods 2026-02 --output out/
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tallyframe.operators import posts as post_ops
 from tallyframe.operators import trips as trip_ops
 from tallyframe.operators.columns import find_column
-from tallyframe.session import cluster_settings, scratch, table
+from tallyframe.session import cluster_settings, cut_lineage, scratch, table
 from tallyframe.sources.export import export_results
 from tallyframe.sources.files import (
     TEXT_CSV_READ,
@@ -85,6 +86,31 @@ def trip_summary_job(spark: SparkSession, sources: Mapping[str, str], out: str)
     return publish_summaries(spark, read_landed(spark, f"{base}/trips"), base)
 
 
+def restate_trips_job(spark: SparkSession, sources: Mapping[str, str], out: str) -> DataFrame:
+    """Lands corrected months again, renews all summaries and reports how the trip summary changed.
+
+    ``out`` is the folder of an earlier ``trip_summary_job``. Only the months named are replaced.
+    Returns, and stores in ``out/restated``, one row per passenger count and distance band found
+    before or after: the trips and mean fare of both states, with a count of 0 where one has none.
+    """
+    base = out.rstrip("/")
+
+    def state(name: str) -> DataFrame:
+        stored = spark.read.parquet(f"{base}/aggregated/{TRIP_SUMMARY_NAMES[0]}")
+        # 0 for counts of the other state, so that one aggregate joins both without matching keys.
+        of = {s: F.lit(s == name) for s in ("before", "after")}
+        counts = [F.when(of[s], F.col("count")).otherwise(0).alias(f"count_{s}") for s in of]
+        fares = [F.when(of[s], F.col("avg_fare_amount")).alias(f"avg_fare_{s}") for s in of]
+        return stored.select("passenger_count", "trip_category", *counts, *fares)
+
+    before = cut_lineage(state("before"))  # its files are about to be replaced
+    trip_summary_job(spark, sources, base)
+    both = before.unionByName(state("after")).groupBy("passenger_count", "trip_category")
+    changes = both.agg(*[F.max(c).alias(c) for c in ("count_before", "count_after", "avg_fare_before", "avg_fare_after")])
+    sink_parquet(changes, f"{base}/restated")
+    return spark.read.parquet(f"{base}/restated")
+
+
 def clean_text_job(spark: SparkSession, src: str, out: str) -> DataFrame:
     """Post CSV to a Parquet summary of mean cleaned length per label; returns the summary."""
     posts = scan_csv(spark, src)
@@ -147,27 +173,36 @@ def jsonl_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 JSONL_ROUND_TRIP_SQL = "SELECT * FROM reviews"
 
 
+_JOBS = {
+    "clean-text": clean_text_job,
+    "raw-text": raw_text_job,
+    "reviews-to-parquet": jsonl_to_parquet,
+    "trips": trip_summary_job,
+    "restate-trips": restate_trips_job,
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe.plans.jobs", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["clean-text", "raw-text", "reviews-to-parquet", "trips"])
+    parser.add_argument("job", choices=[*_JOBS])
     parser.add_argument("--input", required=True, help="source file or folder; for trips a path with {period}")
-    parser.add_argument("--periods", nargs="+", default=[], help="months to land, as yyyy-MM (trips only)")
+    parser.add_argument("--periods", nargs="+", default=[], help="months to land, as yyyy-MM (trips and restate-trips only)")
     parser.add_argument("--output", required=True, help="destination folder, replaced")
     parser.add_argument("--master", default=None, help="cluster master URL; the launcher's when omitted")
     parser.add_argument("--input-bytes", type=int, default=0, help="approximate input size, to size partitions")
     parser.add_argument("--cores", type=int, default=8, help="task slots in the cluster, to size partitions")
     args = parser.parse_args(argv)
-    if (args.job == "trips") != bool(args.periods):
-        parser.error("the trips job, and no other, needs --periods")
+    monthly = args.job in ("trips", "restate-trips")
+    if monthly != bool(args.periods):
+        parser.error("the two jobs on trips, and no others, need --periods")
     builder = SparkSession.builder.appName(f"tallyframe-{args.job}")
     if args.input_bytes:
         builder = builder.config(map=cluster_settings(args.input_bytes, args.cores))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    run = {"clean-text": clean_text_job, "raw-text": raw_text_job, "reviews-to-parquet": jsonl_to_parquet, "trips": trip_summary_job}[args.job]
-    source = sources_for_periods(args.input, args.periods) if args.job == "trips" else args.input
-    run(spark, source, args.output).show(truncate=False)
+    source = sources_for_periods(args.input, args.periods) if monthly else args.input
+    _JOBS[args.job](spark, source, args.output).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -28,6 +28,20 @@ def post_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("id", "label", "p_positive")
 
 
+def review_sentiment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every review with a sentiment model learned from labelled posts alone.
+
+    A low ``p_positive`` beside many stars, or the reverse, points at a text that contradicts its
+    rating. The model learns from posts labelled '0' or '1' with a text, is saved and scores with
+    what was saved. Title and body are judged as one text; without both there is no score.
+    """
+    posts = table(spark, tables_dir, "posts").dropDuplicates()
+    model = learn.sentiment_classifier(posts.where(F.col("label").isin("0", "1") & F.col("tweet").isNotNull()), scratch(spark, "review_sentiment_model"))
+    said = F.when(F.col("title").isNotNull() | F.col("text").isNotNull(), F.concat_ws(" ", "title", "text"))
+    scored = learn.positive_probability(model, table(spark, tables_dir, "reviews").withColumn("said", said), text="said")
+    return scored.select("user_id", "asin", "timestamp", "rating", F.when(F.col("said").isNotNull(), F.col("p_positive")).alias("p_positive"))
+
+
 # Residuals larger than this many root-mean-square training errors are flagged for review.
 ANOMALY_RMSE_MULTIPLE = 3.0
 

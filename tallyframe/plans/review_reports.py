@@ -202,3 +202,20 @@ linked AS (SELECT DISTINCT x.a AS a, y.a AS b FROM e x JOIN e y ON x.u = y.u),
 reach(a, b) AS (SELECT a, b FROM linked UNION SELECT r.a, l.b FROM reach r JOIN linked l ON r.b = l.a)
 SELECT a AS parent_asin, min(b) AS component, count(DISTINCT b) AS component_size FROM reach GROUP BY a
 """
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product family's busiest 24 hours of reviews, and their rating against its usual one."""
+    return ops.review_bursts(_reviews(spark, tables_dir))
+
+
+REVIEW_BURSTS_SQL = """
+WITH own AS (SELECT parent_asin, "timestamp" AS t, rating FROM (SELECT DISTINCT * FROM reviews)),
+spans AS (
+    SELECT parent_asin, t, count(*) OVER span AS n, avg(rating) OVER span AS burst_rating
+    FROM own WINDOW span AS (PARTITION BY parent_asin ORDER BY t RANGE BETWEEN CURRENT ROW AND 86399999 FOLLOWING)
+)
+SELECT o.*, b.n AS burst_reviews, b.t AS burst_start, b.burst_rating
+FROM (SELECT parent_asin, count(*) AS reviews, avg(rating) AS avg_rating FROM own GROUP BY parent_asin) o
+JOIN (SELECT * FROM spans QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY n DESC, t) = 1) b USING (parent_asin)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.bands import distance_band, fare_band
 from tallyframe.functions.time import date_key, duration_minutes, hour_of_day, parse_timestamp
 from tallyframe.operators import columns as cols
+from tallyframe.operators import flows
 from tallyframe.operators import profile
 from tallyframe.operators import trips as ops
 from tallyframe.operators.graph import weighted_pagerank
@@ -562,3 +563,46 @@ UNION ALL
 SELECT name, CAST(NULL AS VARCHAR), false, true, n.row_count
 FROM expected, n WHERE name NOT IN (SELECT column_name FROM cols)
 """
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and mean number of trips under way at once in each hour, for fleet sizing."""
+    return flows.trips_under_way(_trips(spark, tables_dir))
+
+
+# The peak is looked for at the start of each hour and at every pickup in it.
+TRIPS_UNDER_WAY_SQL = """
+WITH driven AS (
+    SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d
+    FROM (SELECT DISTINCT * FROM taxi_trips) WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), hours AS (
+    SELECT h, sum(epoch(least(d, h + INTERVAL 1 HOUR)) - epoch(greatest(p, h))) / 3600 AS avg_trips
+    FROM (SELECT p, d, unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM driven)
+    GROUP BY h
+), changes AS (
+    SELECT t, sum(x) AS x FROM (
+        SELECT p AS t, 1 AS x FROM driven UNION ALL SELECT d, -1 FROM driven UNION ALL SELECT h, 0 FROM hours
+    ) GROUP BY t
+), levels AS (SELECT t, sum(x) OVER (ORDER BY t) AS level FROM changes)
+SELECT h AS hour_start, CAST(max(level) AS BIGINT) AS peak_trips, any_value(avg_trips) AS avg_trips
+FROM hours JOIN levels ON date_trunc('hour', t) = h GROUP BY h
+"""
+
+
+def zone_taxi_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxis leaving and arriving per zone and hour, and the surplus built up since midnight."""
+    return flows.zone_taxi_balance(_trips(spark, tables_dir))
+
+
+ZONE_TAXI_BALANCE_SQL = """
+WITH ends AS (
+    SELECT PULocationID AS LocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, 1 AS l, 0 AS c FROM taxi_trips
+    UNION ALL
+    SELECT DOLocationID, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM taxi_trips
+), hours AS (
+    SELECT LocationID, hour_start, CAST(sum(l) AS BIGINT) AS departures, CAST(sum(c) AS BIGINT) AS arrivals
+    FROM ends WHERE hour_start IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY LocationID, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS surplus
+FROM hours
+"""

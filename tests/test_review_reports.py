@@ -20,6 +20,7 @@ REPORTS = {
     "review_leading_slice": (rr.review_leading_slice, rr.REVIEW_LEADING_SLICE_SQL),
     "rating_histogram": (rr.rating_histogram, rr.RATING_HISTOGRAM_SQL),
     "product_reviewer_components": (rr.product_reviewer_components, rr.PRODUCT_REVIEWER_COMPONENTS_SQL),
+    "review_bursts": (rr.review_bursts, rr.REVIEW_BURSTS_SQL),
 }
 
 
@@ -29,7 +30,7 @@ def test_report_matches_sql(spark, mid_dir, name):
     assert_same_rows(spark_rows(run(spark, mid_dir)), duckdb_frame(mid_dir, sql))
 
 
-@pytest.mark.parametrize("name", ["review_repeats", "most_helpful_reviews", "review_leading_slice", "review_media_summary"])
+@pytest.mark.parametrize("name", ["review_repeats", "most_helpful_reviews", "review_leading_slice", "review_media_summary", "review_bursts"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     run, sql = REPORTS[name]
     assert_same_rows(spark_rows(run(spark, odd_dir)), duckdb_frame(odd_dir, sql))

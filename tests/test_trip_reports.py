@@ -48,6 +48,8 @@ REPORTS = {
     "normalize_names": (tr.normalize_names, tr.NORMALIZE_NAMES_SQL),
     "column_profile": (tr.column_profile, tr.COLUMN_PROFILE_SQL),
     "profile_table": (tr.profile_table, tr.PROFILE_TABLE_SQL),
+    "trips_under_way": (tr.trips_under_way, tr.TRIPS_UNDER_WAY_SQL),
+    "zone_taxi_balance": (tr.zone_taxi_balance, tr.ZONE_TAXI_BALANCE_SQL),
 }
 
 
@@ -57,7 +59,7 @@ def test_report_matches_sql(spark, mid_dir, name):
     assert_same_rows(spark_rows(run(spark, mid_dir)), duckdb_frame(mid_dir, sql))
 
 
-@pytest.mark.parametrize("name", ["trip_summary", "hourly_summary", "fare_percentiles_by_category", "trip_quality_report", "daily_trip_trend"])
+@pytest.mark.parametrize("name", ["trip_summary", "hourly_summary", "fare_percentiles_by_category", "trip_quality_report", "daily_trip_trend", "trips_under_way", "zone_taxi_balance"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     run, sql = REPORTS[name]
     assert_same_rows(spark_rows(run(spark, odd_dir)), duckdb_frame(odd_dir, sql))
@@ -249,7 +251,7 @@ def test_nan_distance_and_text_numbers_band_by_value(spark):
     assert [r[0] for r in text.select(distance_band("d")).collect()] == ["Long", "Long", "Long", "Short"]
 
 
-@pytest.mark.parametrize("report", ["trip_quality_report", "weekly_hour_profile", "trip_quarantine"])
+@pytest.mark.parametrize("report", ["trip_quality_report", "weekly_hour_profile", "trip_quarantine", "trips_under_way", "zone_taxi_balance"])
 def test_span_checks_ignore_the_session_time_zone(spark, small_dir, report):
     run = REPORTS[report][0] if report in REPORTS else getattr(tr, report)
     utc = spark_rows(run(spark, small_dir))
