@@ -27,7 +27,8 @@ SKETCH = 64
 LISTED = 40
 
 # Neighbouring retained values that make a list's key. Two sets that share four fifths of more
-# than five elements always share such a run; smaller sets are filed by single values too.
+# than five elements share such a run: always if sketches hold them whole, else all but surely.
+# Smaller sets are filed by single values too.
 RUN = 3
 SMALL_SET = 8
 
@@ -193,6 +194,9 @@ LIST_PART = 3_000
 # A pair is reported by the first list that holds both; so many of a member's lists are looked at.
 FIRST_LISTS = 16
 
+# Pairs whose lists are compared at once.
+_PAIRS_HELD = 1 << 16
+
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Groups of a sorted partition, each whole, whatever the batches it arrives in."""
@@ -251,13 +255,14 @@ def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
             near &= (own[here, None] != own[None, :]) & (top[here, None] | top[None, :])
             near &= 100 * np.minimum(n[here, None], n[None, :]) >= percent * np.maximum(n[here, None], n[None, :])
             near &= (at[here, None] == first) & (at[None, :] == second)
-            a, b = np.nonzero(near)
-            a, b = use[a + low], use[b]
-            new = np.ones(len(a), dtype=bool)
-            for shift in range(FIRST_LISTS):
-                new &= (lists[a] != np.roll(lists, shift, axis=1)[b]).all(axis=1)
-            found_a.append(ids[a[new]])
-            found_b.append(ids[b[new]])
+            rows, columns = np.nonzero(near)
+            for part in range(0, len(rows), _PAIRS_HELD):
+                a, b = use[rows[part : part + _PAIRS_HELD] + low], use[columns[part : part + _PAIRS_HELD]]
+                new = np.ones(len(a), dtype=bool)
+                for shift in range(FIRST_LISTS):
+                    new &= (lists[a] != np.roll(lists, shift, axis=1)[b]).all(axis=1)
+                found_a.append(ids[a[new]])
+                found_b.append(ids[b[new]])
     a, b = np.concatenate(found_a), np.concatenate(found_b)
     return np.minimum(a, b), np.maximum(a, b)
 

@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyframe.llm.textbytes import chunks, mix, prefix_hash, span_hash, text_bytes
+from tallyframe.llm.textbytes import chunks, mix, prefix_hash, span_hash, spans, text_bytes
 from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
 
@@ -29,7 +30,8 @@ GRAM = 32
 # Open runs of one anchor that a task compares by their bytes; those of more frequent anchors
 # are dealt out window by window.
 HELD_RUNS = 10_000
-_SENT_WINDOWS = 1 << 20
+# Bytes of open runs, or of texts whose repeats are removed, that a task handles at once.
+_SENT_BYTES = 1 << 21
 
 # A place packs a window's start, 16 bits of its text's checksum, and the number of windows.
 _CHECK, _COUNT = 8, 0xFF
@@ -175,6 +177,13 @@ def _flagged(seen: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return run, (((place[run] >> _START) + offset[begin]) << _START) | (place[run] & (0xFFFF << _CHECK)) | (end - begin)
 
 
+def _in_parts(rows: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in parts whose runs have about ``_SENT_BYTES`` bytes together."""
+    size = np.cumsum((place[rows] & _COUNT) + WINDOW - 1)
+    cuts = np.searchsorted(size, np.arange(_SENT_BYTES, size[-1] if len(size) else 0, _SENT_BYTES))
+    return (part for part in np.split(rows, cuts) if len(part))
+
+
 def _open_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of every open run, or its single windows if its anchor is frequent.
 
@@ -188,8 +197,8 @@ def _open_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
         runs = lists.flatten()
         key, place, frequent = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "frequent"))
-        fits = batch.column("check").to_numpy()[owner] == (place >> _CHECK) & 0xFFFF
-        doc = batch.column("doc").to_numpy()[owner]
+        fits = batch.column("__check").to_numpy()[owner] == (place >> _CHECK) & 0xFFFF
+        doc = batch.column("__doc").to_numpy()[owner]
 
         def packed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             start = bounds[owner[rows]] + (place[rows] >> _START)
@@ -197,15 +206,12 @@ def _open_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.concatenate([[0], np.cumsum(size)])
             return data[np.repeat(start - edges[:-1], size) + np.arange(edges[-1])], edges
 
-        rows = np.flatnonzero(fits & ~frequent)
-        own, edges = packed(rows)
-        blob = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
-        yield pa.record_batch([pa.array(key[rows].astype(np.int64)), pa.array(doc[rows]), pa.array(place[rows]), blob], names=names)
+        for rows in _in_parts(np.flatnonzero(fits & ~frequent), place):
+            own, edges = packed(rows)
+            blob = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(own)])
+            yield pa.record_batch([pa.array(key[rows].astype(np.int64)), pa.array(doc[rows]), pa.array(place[rows]), blob], names=names)
 
-        rows = np.flatnonzero(fits & frequent)
-        for rows in np.array_split(rows, 1 + int((place[rows] & _COUNT).sum()) // _SENT_WINDOWS):
-            if not len(rows):
-                continue
+        for rows in _in_parts(np.flatnonzero(fits & frequent), place):
             count = place[rows] & _COUNT
             window = _window_hashes(*packed(rows), count).view(np.int64)
             docs = np.repeat(doc[rows], count)
@@ -223,7 +229,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         settled = batch.column("bytes").is_null()
         yield batch.filter(settled).select(["doc", "place"])
-        batch = batch.filter(pa.compute.invert(settled))
+        batch = batch.filter(pc.invert(settled))
         if not batch.num_rows:
             continue
         key, doc, place = (batch.column(c).to_numpy() for c in ("key", "doc", "place"))
@@ -261,21 +267,32 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(doc[run]), pa.array(found)], names=["doc", "place"])
 
 
+def _covered(data: np.ndarray, begin: np.ndarray, end: np.ndarray, whole_characters: bool) -> np.ndarray:
+    """Marks the bytes between any ``begin`` and ``end``, of ``whole_characters`` all or none."""
+    edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+    gone = np.cumsum(edges[:-1]) > 0
+    if whole_characters and gone.any():
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.minimum.reduceat(gone, heads), np.diff(np.append(heads, len(data))))
+    return gone
+
+
 def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     """Documents without the bytes of any ``WINDOW``-byte string that starts earlier in the corpus.
 
     ``docs`` has ``doc_id`` and ``text``. Earlier means in a document of smaller id, or further
     ahead in the same one; strings are judged on the input and never cross documents. Returns
     the columns other than ``text`` with ``n_bytes``, ``spans`` (start and length of the removed
-    runs) and ``kept``, the other bytes joined, in place of any columns of those names. ``whole_characters`` keeps characters that are only partly covered, so that
-    ``kept`` is valid UTF-8. A null text is empty; a null id comes before all others; rows that
+    runs) and ``kept``, the other bytes joined, in place of any columns of those names.
+    ``whole_characters`` keeps characters that are only partly covered, so that ``kept`` is valid UTF-8. A null text is empty; a null id comes before all others; rows that
     repeat an id and a text count as one document and are treated alike.
     """
     others = [c for c in docs.columns if c not in ("text", "n_bytes", "spans", "kept")]
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("__doc")
-    check = F.pmod(F.xxhash64("text"), F.lit(1 << 16)).alias("check")
-    named = docs.select(doc.alias("doc"), check, "text")
-    tuples = named.mapInArrow(_tuples, "key int, content long, doc long, place long")
+    check = F.pmod(F.xxhash64("text"), F.lit(1 << 16))
+    # Both joins below take the texts with the same columns, so that Spark shuffles them only once.
+    whole = docs.select(*[F.col(c).alias(f"__{k}") for k, c in enumerate(others)], "text", doc, check.alias("__check"))
+    tuples = docs.select(doc.alias("doc"), check.alias("check"), "text").mapInArrow(_tuples, "key int, content long, doc long, place long")
     ordered = tuples.repartition("key").sortWithinPartitions("key", "content", "doc", "place")
     settled = cut_lineage(ordered.mapInArrow(_settle, "key int, doc long, place long, open boolean"))
 
@@ -283,7 +300,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     frequent = cut_lineage(runs.groupBy("key").count().where(F.col("count") > HELD_RUNS).select("key", F.lit(True).alias("frequent")))
     runs = runs.join(sized_broadcast(frequent), "key", "left").withColumn("frequent", F.col("frequent").isNotNull())
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "place", "frequent")).alias("runs"))
-    opened = named.join(runs, "doc").mapInArrow(_open_bytes, "key long, doc long, place long, bytes binary")
+    opened = whole.join(runs, F.col("__doc") == F.col("doc")).mapInArrow(_open_bytes, "key long, doc long, place long, bytes binary")
     induced = opened.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(_induce, "doc long, place long")
 
     ranges = settled.where("not open").select("doc", "place").unionByName(induced).groupBy("doc").agg(F.collect_list("place").alias("places"))
@@ -292,37 +309,29 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             lists = batch.column("__places")
-            held = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            fits = batch.column("__check").to_numpy()[owner] == (held >> _CHECK) & 0xFFFF
-            start = bounds[owner[fits]] + (held[fits] >> _START)
-            cover = np.zeros(len(data) + 1, dtype=np.int32)
-            np.add.at(cover, start, 1)
-            np.subtract.at(cover, start + (held[fits] & _COUNT) + WINDOW - 1, 1)
-            gone = np.cumsum(cover[:-1]) > 0
-            if whole_characters and gone.any():
-                heads = np.flatnonzero((data & 0xC0) != 0x80)
-                gone = np.repeat(np.minimum.reduceat(gone, heads), np.diff(np.append(heads, len(data))))
-            edge = np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))
-            split = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-            split = np.unique(split[gone[split] & gone[split - 1]])
-            begin, end = np.union1d(np.flatnonzero(edge == 1), split), np.union1d(np.flatnonzero(edge == -1), split)
-            per_text = np.searchsorted(begin, bounds)
-            text = np.searchsorted(bounds, begin, side="right") - 1
-            spans = pa.StructArray.from_arrays([pa.array(begin - bounds[text]), pa.array(end - begin)], ["start", "length"])
-            left = np.concatenate([[0], np.cumsum(~gone)])[bounds]
-            kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(data[~gone])])
-            yield pa.record_batch(
-                [*[batch.column(c) for c in others], pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), spans), kept],
-                names=[*others, "n_bytes", "spans", "kept"],
-            )
+            at = lists.offsets.to_numpy()
+            held = lists.values.to_numpy(zero_copy_only=False).astype(np.int64)
+            checks = batch.column("__check").to_numpy()
+            for first, end, part, edges in chunks(data, bounds, _SENT_BYTES):
+                places = held[at[first] : at[end]]
+                owner = np.repeat(np.arange(end - first), np.diff(at[first : end + 1]))
+                fits = checks[first:end][owner] == (places >> _CHECK) & 0xFFFF
+                begin = edges[owner[fits]] + (places[fits] >> _START)
+                gone = _covered(part, begin, begin + (places[fits] & _COUNT) + WINDOW - 1, whole_characters)
+                begin, stop = spans(gone, edges)
+                text = np.searchsorted(edges, begin, side="right") - 1
+                removed = pa.StructArray.from_arrays([pa.array(begin - edges[text]), pa.array(stop - begin)], ["start", "length"])
+                removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, edges).astype(np.int32)), removed)
+                left = np.concatenate([[0], np.cumsum(~gone)])[edges].astype(np.int32)
+                kept = pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(left), pa.py_buffer(part[~gone])])
+                rest = [batch.column(k).slice(first, end - first) for k in range(len(others))]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array(np.diff(edges)), removed, kept], names=[*others, "n_bytes", "spans", "kept"])
 
     ranges = ranges.select(F.col("doc").alias("__ranged"), F.col("places").alias("__found"))
-    whole = docs.select(*others, "text", doc, check.alias("__check"))
-    whole = whole.join(ranges, F.col("__doc") == F.col("__ranged"), "left").drop("__doc", "__ranged")
-    whole = whole.withColumn("__places", F.coalesce("__found", F.array().cast("array<long>"))).drop("__found")
+    found = whole.join(ranges, F.col("__doc") == F.col("__ranged"), "left").drop("__doc", "__ranged")
+    found = found.withColumn("__places", F.coalesce("__found", F.array().cast("array<long>"))).drop("__found")
     schema = docs.select(*others).schema.add("n_bytes", "long").add("spans", _SPANS).add("kept", "binary")
-    return whole.mapInArrow(remove, schema)
+    return found.mapInArrow(remove, schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
