@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.ranks import rank_within
 from tallyframe.operators.joins import sized_broadcast
+from tallyframe.operators.running import running_sums
 from tallyframe.operators.slicing import global_rank
 from tallyframe.session import cut_lineage, table
 
@@ -55,24 +55,35 @@ def source_targets(
     return weighed.select("source", "source_size", F.least(F.col("limit").cast("double"), F.lit(share) * F.col("weight")).alias("target"))
 
 
-def plan_mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
-    """How often the mix takes each document, without touching the texts again.
-
-    One row per different ``(doc_id, source, text)``: ``text_hash`` stands for the text,
-    ``rows`` counts the documents that are equal in all three and are taken alike, ``size``
-    is the text's words and ``copies`` how often each is taken. Documents are ordered by size
-    within their source, so that taken words stay close to the target.
-    """
+def _plan_items(docs: DataFrame, seed: int, **shares) -> DataFrame:
+    """How often the mix takes all ``rows`` documents of an id, source and text together, as ``taken``."""
     items = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), text_words().alias("size"))
     items = cut_lineage(items.groupBy("doc_id", "source", "text_hash", "size").agg(F.count(F.lit(1)).alias("rows")))
     sizes = items.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     targets = source_targets(sizes, **shares).withColumnRenamed("source", "__source")
-    ranked = rank_within(items, ["source"], ["size", F.xxhash64("doc_id", F.lit(seed)), "doc_id", "text_hash"])
-    mixed = ranked.join(sized_broadcast(targets), F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+    drawn = items.withColumns({"draw": F.xxhash64("doc_id", F.lit(seed)), "upto": F.col("rows")})
+    summed = running_sums(drawn, ["source"], ["size", "draw", "doc_id", "text_hash"], ["upto"])
+    mixed = summed.join(sized_broadcast(targets), F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(expected * (F.col("rank") + 1) + offset) - F.floor(expected * F.col("rank") + offset)
-    return mixed.select("doc_id", "source", "text_hash", "rows", "size", "source_size", "target", copies.alias("copies"))
+    taken = F.floor(expected * F.col("upto") + offset) - F.floor(expected * (F.col("upto") - F.col("rows")) + offset)
+    return mixed.select("doc_id", "source", "text_hash", "rows", "size", "source_size", "target", taken.alias("taken"))
+
+
+def plan_mix(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
+    """How often the mix takes each document, without touching the texts again.
+
+    One row for the documents that are equal in ``doc_id``, ``source`` and text and are taken
+    equally often; where the copies of equal documents don't come out even, there are two.
+    ``text_hash`` stands for the text, ``rows`` counts the documents, ``size`` is the text's words
+    and ``copies`` how often each is taken. Documents are ordered by size within their source, so
+    that taken words stay close to the target.
+    """
+    items = _plan_items(docs, seed, **shares)
+    least, more = F.floor(F.col("taken") / F.col("rows")), F.col("taken") % F.col("rows")
+    dealt = F.array(F.struct((F.col("rows") - more).alias("rows"), least.alias("copies")), F.struct(more.alias("rows"), (least + 1).alias("copies")))
+    named = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
+    return items.select(*named, F.inline(dealt)).where("rows > 0")
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
@@ -80,19 +91,21 @@ def mix_sources(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``source`` and ``text``, any of them null. An empty table gives an
     empty mix; texts without words cost nothing and are taken like the others of their source.
+    The copies of rows that are equal in id, source and text are dealt out among those rows.
     """
-    plan = plan_mix(docs, seed, **shares).where("copies > 0").select(*[F.col(c).alias(f"__{c}") for c in ("doc_id", "source", "text_hash", "copies")])
-    same = (
-        (F.xxhash64("text") == F.col("__text_hash"))
-        & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
-        & F.col("source").eqNullSafe(F.col("__source"))
-    )
-    taken = docs.join(plan, same).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
-    return taken.select(*docs.columns)
+    item = F.xxhash64("doc_id", F.col("doc_id").isNull(), "source", F.col("source").isNull())
+    plan = _plan_items(docs, seed, **shares).where("taken > 0")
+    plan = plan.select(item.alias("__item"), F.col("text_hash").alias("__hash"), F.col("taken").alias("__taken"), F.col("rows").alias("__rows"))
+    keyed = docs.withColumns({"__own_item": item, "__own_hash": F.xxhash64("text")})
+    # The rows are numbered where the join has brought them together anyway.
+    taken = keyed.join(plan, (F.col("__own_item") == F.col("__item")) & (F.col("__own_hash") == F.col("__hash")))
+    numbered = taken.withColumn("__row", F.row_number().over(Window.partitionBy("__own_item", "__own_hash").orderBy("__own_hash")))
+    copies = F.floor(F.col("__taken") / F.col("__rows")) + (F.col("__row") <= F.col("__taken") % F.col("__rows")).cast("int")
+    return numbered.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of every document, and the size and target of its source."""
     plan = plan_mix(table(spark, tables_dir, "documents"))
-    each = plan.withColumn("__row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
+    each = plan.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
     return each.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
