@@ -256,8 +256,8 @@ def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
             near &= 100 * np.minimum(n[here, None], n[None, :]) >= percent * np.maximum(n[here, None], n[None, :])
             near &= (at[here, None] == first) & (at[None, :] == second)
             rows, columns = np.nonzero(near)
-            for part in range(0, len(rows), _PAIRS_HELD):
-                a, b = use[rows[part : part + _PAIRS_HELD] + low], use[columns[part : part + _PAIRS_HELD]]
+            for begin in range(0, len(rows), _PAIRS_HELD):
+                a, b = use[rows[begin : begin + _PAIRS_HELD] + low], use[columns[begin : begin + _PAIRS_HELD]]
                 new = np.ones(len(a), dtype=bool)
                 for shift in range(FIRST_LISTS):
                     new &= (lists[a] != np.roll(lists, shift, axis=1)[b]).all(axis=1)
