@@ -269,6 +269,7 @@ def _open_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _graph(edges: DataFrame) -> DataFrame:
     """Component of every document in ``edges`` (``a``, ``b``): ``id`` and ``component``."""
+    edges = cut_lineage(edges)  # read twice below
     links = edges.select(F.col("b").alias("item"), F.col("a").alias("via")).union(edges.select(F.col("a").alias("item"), F.col("a").alias("via")))
     return connected_components(links).select(F.col("item").alias("id"), "component")
 
@@ -297,8 +298,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     members = cut_lineage(keys.join(heads, "key"))
     spokes = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    edges = cut_lineage(confirm_pairs(spokes, sketches, texts, words, percent))
-    joined = cut_lineage(_graph(edges))
+    joined = cut_lineage(_graph(confirm_pairs(spokes, sketches, texts, words, percent)))
 
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
@@ -316,11 +316,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
                 yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
     rest = cut_lineage(apart.mapInArrow(compare, "a long, b long").distinct())
-    edges = edges.union(confirm_pairs(rest, sketches, texts, words, percent))
-    groups = _graph(edges)
-
-    named = classes.select(F.col("n").alias("n_shingles"), "fingerprint", "id").join(groups, "id", "left")
-    named = named.select("n_shingles", "fingerprint", F.coalesce("component", "id").alias("component"))
+    # Those links connect components, which are far fewer than documents; most have none.
+    found = confirm_pairs(rest, sketches, texts, words, percent)
+    for end in ("a", "b"):
+        own = joined.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
+        found = found.join(own, end, "left").withColumn(f"{end}_component", F.coalesce(f"{end}_component", end))
+    merged = _graph(found.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
+
+    named = classes.select(F.col("n").alias("n_shingles"), "fingerprint", "id").join(joined, "id", "left")
+    named = named.withColumn("component", F.coalesce("component", "id")).join(merged, "component", "left")
+    named = named.select("n_shingles", "fingerprint", F.coalesce("merged", "component").alias("component"))
     result = sketched.drop("sketch", "parity").join(named, ["n_shingles", "fingerprint"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     result = result.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))

@@ -80,9 +80,11 @@ def fit_ftrl(
             step = (np.sqrt(ns + gradient * gradient) - np.sqrt(ns)) / alpha
             z[at] += gradient - step * w
             n[at] += gradient * gradient
-    penalty = np.full(size + 1, l1)
-    penalty[-1] = 0.0
-    w = np.where(np.abs(z) <= penalty, 0.0, -(z - np.sign(z) * penalty) / ((beta + np.sqrt(n)) / alpha + l2))
+    # Features without a step have no weight; leaving them out saves several arrays of full size.
+    at = np.flatnonzero(n)
+    penalty = np.where(at < size, l1, 0.0)
+    w = np.zeros(size + 1)
+    w[at] = np.where(np.abs(z[at]) <= penalty, 0.0, -(z[at] - np.sign(z[at]) * penalty) / ((beta + np.sqrt(n[at])) / alpha + l2))
     return w[:-1], float(w[-1])
 
 
@@ -94,7 +96,7 @@ def _fit_part(rows: pd.DataFrame) -> pd.DataFrame:
         features, owner = text_features(part, edges)
         packed = np.unique((owner << FEATURE_BITS) | features)
         owner = packed >> FEATURE_BITS
-        texts += np.split(packed & ((1 << FEATURE_BITS) - 1), np.searchsorted(owner, np.arange(1, end - first)))
+        texts += np.split((packed & ((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(owner, np.arange(1, end - first)))
     weights, bias = fit_ftrl(texts, rows["toxic"].to_numpy())
     kept = np.flatnonzero(weights)
     return pd.DataFrame({"feature": np.append(kept, -1), "weight": np.append(weights[kept], bias)})
