@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.textbytes import BLANKS, chunks, member_table, mix, prefix_hash, shingles, span_hash, spans, text_bytes
 from tallyframe.operators.graph import connected_components
+from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
 
 SHINGLE_WORDS = 5
@@ -183,7 +184,7 @@ def confirm_pairs(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words
     side = lambda df, name: df.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in df.columns])
     met = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_n", "b_n")
     near = cut_lineage(met.mapInArrow(estimate, "a long, b long"))
-    texts = texts.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+    texts = texts.join(sized_broadcast(near.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id")
     read = near.join(side(texts, "b"), "b").join(side(texts, "a"), "a").select("a", "b", "a_text", "b_text")
     return read.mapInArrow(compare, "a long, b long")
 
