@@ -1,8 +1,9 @@
 """Quality rules: text statistics and n-gram perplexity within language-specific bands.
 
-The language model is a modified Kneser-Ney model over character classes, counted by Spark
-over every document. A document whose perplexity lies outside its language's band is
-rejected: far above it are symbol soup, codes and foreign text, far below it repetition.
+Two modified Kneser-Ney models are counted by Spark over every document. That of character
+classes has a band with two ends: far above it are symbol soup, codes and foreign text, far
+below it repetition. That of neighbouring words has an upper end only, beyond which lie words
+in random order. A lower end would reject texts because others copy them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.textbytes import BLANKS, chunks, member_table, prefix_hash, shingles, span_hash, spans, text_bytes
+from tallyframe.llm.wordorder import word_order
 from tallyframe.session import cut_lineage, table
 
 # Symbols that mark markup, tables and code when they pile up.
@@ -45,6 +47,9 @@ HELD_MODELS = 6
 BAND_RANGES = 3.0
 SHORT_TEXT_BITS = 5.0
 
+# The same for a text of one word and its bits per word.
+SHORT_TEXT_WORD_BITS = 16.0
+
 
 def _character_classes() -> np.ndarray:
     """Letters regardless of case, digits as one, and groups of the other byte values."""
@@ -279,27 +284,37 @@ def base_failed() -> Column:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Text statistics, perplexity, base rules and verdict per document.
+    """Text statistics, perplexities, base rules and verdict per document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Rows without a language form a group of
-    their own. A language's band is centred on the median code length of its different texts that
-    pass the base rules, so that copies don't narrow it; it is wider for short texts, whose mean code length varies more. A null
-    text counts as empty, and a text too short to have a perplexity is judged by the base
-    rules alone. Repeated rows are judged alike; other columns are left out.
+    their own. A language's bands are centred on the median code length of its different texts
+    that pass the base rules, so that copies don't narrow them; they are wider for short texts,
+    whose mean code length varies more. A null text counts as empty, and a text too short to
+    have a perplexity is judged by the base rules alone. Repeated rows are judged alike; other
+    columns are left out.
     """
-    named = docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("language"), F.xxhash64("text").alias("digest"), "text")
-    measured = cut_lineage(measure_texts(named, fit_language_models(named)).withColumn("base_failed", base_failed()))
-    different = measured.where(~F.col("base_failed")).groupBy("language", "digest").agg(F.min("bits").alias("bits"))
-    quartiles = different.groupBy("language").agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"))
-    bands = quartiles.select("language", F.col("q")[1].alias("middle"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
-    width = BAND_RANGES * F.col("spread") + SHORT_TEXT_BITS / F.sqrt("n_grams")
-    inside = F.coalesce(F.abs(F.col("bits") - F.col("middle")) <= width, F.lit(True))
-    return measured.join(F.broadcast(bands), "language", "left").select(
-        "doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), F.pow(F.lit(2.0), F.col("bits")).alias("perplexity"), "bits", "middle", "spread", "n_grams"
-    )
+    named = docs.select("doc_id", F.coalesce(F.col("lang"), F.lit("")).alias("language"), "text")
+    named = named.withColumn("digest", F.xxhash64("language", "text"))
+    measured = measure_texts(named, fit_language_models(named)).withColumn("base_failed", base_failed())
+    measured = measured.join(word_order(named), "digest", "left").withColumn("word_bits", F.col("word_bits") / F.col("n_words"))
+    measured = cut_lineage(measured)
+    different = measured.where(~F.col("base_failed")).groupBy("language", "digest").agg(F.min("bits").alias("bits"), F.min("word_bits").alias("word_bits"))
+    quartiles = different.groupBy("language").agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(f"{c}_q") for c in ("bits", "word_bits")])
+    judged = measured.join(F.broadcast(quartiles), "language", "left")
+
+    def placed(bits: str, short: float, size: str) -> tuple[Column, Column]:
+        """Distance from the middle of the band, and the band's half-width."""
+        q = F.col(f"{bits}_q")
+        return F.col(bits) - q[1], BAND_RANGES * (q[2] - q[0]) + short / F.sqrt(size)
+
+    distance, width = placed("bits", SHORT_TEXT_BITS, "n_grams")
+    word_distance, word_width = placed("word_bits", SHORT_TEXT_WORD_BITS, "n_words")
+    inside = F.coalesce(F.abs(distance) <= width, F.lit(True)) & F.coalesce(word_distance <= word_width, F.lit(True))
+    perplexities = [F.pow(F.lit(2.0), F.col(bits)).alias(name) for bits, name in (("bits", "perplexity"), ("word_bits", "word_perplexity"))]
+    return judged.select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), *perplexities)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and verdict of every document."""
     judged = judge_quality(table(spark, tables_dir, "documents"))
-    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "perplexity")
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "perplexity", "word_perplexity")
