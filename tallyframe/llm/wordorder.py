@@ -10,14 +10,16 @@ each kind per slot, are sent to all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.textbytes import BLANKS, chunks, member_table, mix, prefix_hash, rows_of, span_hash, spans, text_bytes
@@ -69,12 +71,12 @@ class WordModel:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Differences of 32-bit values, equal bytes side by side, which Spark's compression shrinks well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Differences of 32-bit values, bytes of equal weight side by side, compressed."""
+    return zstandard.compress(np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(4, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
@@ -175,13 +177,26 @@ def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([part], pa.int32()), pa.array([whole.astype(np.float32).tobytes()])], names=["part", "tallies"])
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made inside remove their shuffle files as they end, not when the driver next frees memory."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def fit_word_model(texts: DataFrame) -> WordModel:
     """Word statistics of all texts; what reaches the driver is bounded by the number of slots."""
-    pairs = texts.mapInArrow(_send_pairs(by_text=False), PAIRS).select("bucket", "keys", "n")
-    tallies = pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_tally_words, "part int, slots binary, tallies binary")
-    added = tallies.repartition("part").sortWithinPartitions("part").mapInArrow(_add_tallies, "part int, tallies binary")
+    with _shuffles_removed(texts.sparkSession):
+        pairs = texts.mapInArrow(_send_pairs(by_text=False), PAIRS).select("bucket", "keys", "n")
+        tallies = pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_tally_words, "part int, slots binary, tallies binary")
+        added = tallies.repartition("part").sortWithinPartitions("part").mapInArrow(_add_tallies, "part int, tallies binary").collect()
     whole = np.zeros((5, SLOTS + (1 << PART_BITS)), np.float32)
-    for part, values in added.collect():
+    for part, values in added:
         whole[:, part << PART_BITS : part + 1 << PART_BITS] = np.frombuffer(values, np.float32).reshape(5, -1)
     kinds = np.maximum(whole[0, SLOTS : SLOTS + 4].astype(float), 1)
     total, *successors, preceding = whole[:, :SLOTS]
