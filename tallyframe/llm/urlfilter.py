@@ -65,6 +65,26 @@ PATTERN_RULES = tuple(
 )
 
 
+# Rules that are sent to every task at most, about 100 MB with their compiled patterns.
+MAX_RULES = 100_000
+
+
+def rules_from(rows: DataFrame) -> tuple[UrlRule, ...]:
+    """The rules in a table's columns ``text`` and ``verdict`` (allow or block), each once.
+
+    Rows with a null or an empty text are passed over. Another verdict, two verdicts for one
+    text, and more than ``MAX_RULES`` rules are errors.
+    """
+    found = rows.where("text <> ''").select("text", "verdict").distinct().orderBy("text").limit(MAX_RULES + 1).collect()
+    if len(found) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} URL rules")
+    unclear = [r["text"] for r in found if r["verdict"] not in ("allow", "block")]
+    unclear += [a["text"] for a, b in zip(found, found[1:]) if a["text"] == b["text"]]
+    if unclear:
+        raise ValueError(f"URL rules without a clear verdict: {unclear[:5]}")
+    return tuple(UrlRule(r["text"], r["verdict"]) for r in found)
+
+
 class RuleIndex:
     """Rules by one literal token each; rules without a whole token are tried on every URL."""
 
