@@ -50,7 +50,8 @@ def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int =
     share fits executor memory; adaptive execution then coalesces small shuffle partitions
     (aggregates shuffle only partial rows) and splits skewed join partitions. Broadcasts are
     left to the checked lookups. Streaming state goes to RocksDB, which keeps large state
-    (stream de-duplication) on local disk instead of the JVM heap. Pass the result to
+    (stream de-duplication) on local disk instead of the JVM heap. Spark removes checkpoints
+    that no DataFrame needs any more. Pass the result to
     ``SparkSession.builder.config(map=...)`` when the session is created.
     """
     partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
@@ -62,6 +63,7 @@ def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int =
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
