@@ -14,6 +14,7 @@ from tallyframe.operators import profile
 from tallyframe.operators import reviews as ops
 from tallyframe.operators.joins import sized_broadcast
 from tallyframe.operators.slicing import leading_fraction
+from tallyframe.operators.together import chosen_together
 from tallyframe.session import table
 
 REVIEWS = "reviews"
@@ -219,3 +220,22 @@ SELECT o.*, b.n AS burst_reviews, b.t AS burst_start, b.burst_rating
 FROM (SELECT parent_asin, count(*) AS reviews, avg(rating) AS avg_rating FROM own GROUP BY parent_asin) o
 JOIN (SELECT * FROM spans QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY n DESC, t) = 1) b USING (parent_asin)
 """
+
+
+def products_reviewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product families that at least two reviewers share, and how far above chance."""
+    pairs = chosen_together(_reviews(spark, tables_dir), "parent_asin", "user_id")
+    return pairs.withColumnsRenamed({"item_a": "family_a", "item_b": "family_b", "shared": "shared_reviewers"})
+
+
+PRODUCTS_REVIEWED_TOGETHER_SQL = """
+WITH links AS (SELECT DISTINCT parent_asin AS family, user_id FROM reviews),
+sizes AS (SELECT family, count(*) AS n FROM links GROUP BY family),
+pairs AS (
+    SELECT a.family AS family_a, b.family AS family_b, count(*) AS shared_reviewers
+    FROM links a JOIN links b ON a.user_id = b.user_id AND a.family < b.family
+    GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT p.*, shared_reviewers * (SELECT count(DISTINCT user_id) FROM links) / (a.n * b.n) AS lift
+FROM pairs p JOIN sizes a ON a.family = family_a JOIN sizes b ON b.family = family_b
+"""

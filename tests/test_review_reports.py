@@ -21,6 +21,7 @@ REPORTS = {
     "rating_histogram": (rr.rating_histogram, rr.RATING_HISTOGRAM_SQL),
     "product_reviewer_components": (rr.product_reviewer_components, rr.PRODUCT_REVIEWER_COMPONENTS_SQL),
     "review_bursts": (rr.review_bursts, rr.REVIEW_BURSTS_SQL),
+    "products_reviewed_together": (rr.products_reviewed_together, rr.PRODUCTS_REVIEWED_TOGETHER_SQL),
 }
 
 
@@ -30,7 +31,7 @@ def test_report_matches_sql(spark, mid_dir, name):
     assert_same_rows(spark_rows(run(spark, mid_dir)), duckdb_frame(mid_dir, sql))
 
 
-@pytest.mark.parametrize("name", ["review_repeats", "most_helpful_reviews", "review_leading_slice", "review_media_summary", "review_bursts"])
+@pytest.mark.parametrize("name", ["review_repeats", "most_helpful_reviews", "review_leading_slice", "review_media_summary", "review_bursts", "products_reviewed_together"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     run, sql = REPORTS[name]
     assert_same_rows(spark_rows(run(spark, odd_dir)), duckdb_frame(odd_dir, sql))
@@ -87,3 +88,25 @@ def test_components_on_made_up_chain(spark):
     )
     got = {r.item: r.component for r in connected_components(links).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
+
+
+@pytest.mark.parametrize("paired", [0, 2, 4, 1000])
+def test_busy_people_count_like_others(spark, paired):
+    from tallyframe.operators.together import chosen_together
+
+    # Made-up choices: a few people with many items, many with few, repeats and gaps.
+    choices = {(f"i{k % n}", f"p{n}") for n in range(1, 12) for k in range(0, 60, 1 + n % 3)}
+    rows = [*choices, *list(choices)[:9], (None, "p1"), ("i1", None)]
+    owners = {}
+    for item, person in choices:
+        owners.setdefault(item, set()).add(person)
+    people = len({person for _, person in choices})
+    wanted = {
+        (a, b): (len(owners[a] & owners[b]), pytest.approx(len(owners[a] & owners[b]) * people / (len(owners[a]) * len(owners[b]))))
+        for a in owners
+        for b in owners
+        if a < b and len(owners[a] & owners[b]) > 1
+    }
+    got = chosen_together(spark.createDataFrame(rows, "item string, person string"), "item", "person", paired).collect()
+    assert len(got) == len(wanted) > 9
+    assert {(r["item_a"], r["item_b"]): (r["shared"], r["lift"]) for r in got} == wanted
