@@ -2,7 +2,7 @@
 
 Vectors are filed in lists around learned centres. Within a probed list, randomly rotated
 vectors are read in blocks of columns. After each block a hypothesis test drops the candidates
-whose partial product makes a place among the nearest unlikely, so that few are read whole.
+whose partial distance makes a place among the nearest unlikely, so that few are read whole.
 """
 
 from __future__ import annotations
@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
 
-# Vectors that the centres are learned from at most, about, and vectors per list.
-FIT_VECTORS = 50_000
+# Vectors sampled at most, about, and vectors per list. One in ``LEFT_OUT`` sampled vectors is kept
+# from the centres, to measure how many lists a query must probe.
+FIT_VECTORS = 60_000
+LEFT_OUT = 4
 LIST_VECTORS = 1_500
 MAX_LISTS = 4_096
 
 # Recall that the number of probed lists is chosen for, and the queries it is measured on.
-WANTED_RECALL = 0.985
-TRIAL_QUERIES = 300
+WANTED_RECALL = 0.97
+TRIAL_QUERIES = 500
 
-# Columns per block, and standard deviations that a candidate may lag behind.
+# Columns per block, and standard deviations by which a partial distance may exceed its expected share.
 BLOCK_COLUMNS = 16
-TEST_WIDTH = 3.5
+TEST_WIDTH = 3.0
 
 # Vectors and queries that one task compares at a time.
 PART_VECTORS = 20_000
@@ -63,14 +65,18 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def needed_probes(vectors: np.ndarray, centres: np.ndarray, k: int) -> int:
-    """The lists a query must probe to find ``WANTED_RECALL`` of its ``k`` nearest, measured by brute force.
+    """The lists a query must probe to find ``WANTED_RECALL`` of its ``k`` nearest ``vectors``, measured by brute force.
 
-    Trial queries are compared with all sampled vectors. Vectors without clusters need most lists.
+    ``vectors`` have taken no part in learning the centres, which fit their own vectors better than
+    others. Trial queries are compared with all of them. Vectors without clusters need most lists.
     """
-    trial = vectors[:: max(1, len(vectors) // TRIAL_QUERIES)][:TRIAL_QUERIES]
-    products = trial @ vectors.T
-    near = np.argpartition(-products, min(k, len(vectors) - 1), axis=1)[:, : k + 1]
-    order = np.argsort(-(trial @ centres.T), axis=1, kind="stable")
+    asked = np.arange(0, len(vectors), max(1, len(vectors) // TRIAL_QUERIES))[:TRIAL_QUERIES]
+    if len(centres) == 1 or len(vectors) <= k:
+        return len(centres)
+    products = vectors[asked] @ vectors.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    near = np.argpartition(-products, k - 1, axis=1)[:, :k]
+    order = np.argsort(-(vectors[asked] @ centres.T), axis=1, kind="stable")
     place = np.take_along_axis(np.argsort(order, axis=1), nearest_centre(vectors, centres)[near], axis=1)
     reached = np.cumsum(np.bincount(place.ravel(), minlength=len(centres))) / place.size
     return int(np.searchsorted(reached, WANTED_RECALL)) + 1
@@ -89,12 +95,18 @@ def scan(
     ``own`` holds the queries' ids, which are no candidates of their own, and ``floors`` the
     scores that ``k`` other rows reach already; lower ones are left out. Scores are summed from
     the original vectors.
+
+    A score of at least the floor means a squared distance of at most ``reach``, the squared lengths
+    less twice the floor. Some columns of a random rotation hold their share of it, give or take a known deviation,
+    however close the two vectors are.
     """
     size = vectors.shape[1]
     turned, asked = vectors @ rotation, queries @ rotation
     edges = [*range(0, size, BLOCK_COLUMNS), size]
     blocks = [np.ascontiguousarray(turned[:, a:b]) for a, b in zip(edges, edges[1:])]
-    left, open_ = ([np.sqrt((rows[:, b:] ** 2).sum(axis=1)) for b in edges[1:]] for rows in (turned, asked))
+    held, sent = ([(rows[:, :b] ** 2).sum(axis=1) for b in edges[1:]] for rows in (turned, asked))
+    share = np.array(edges[1:]) / size
+    limits = share + TEST_WIDTH * np.sqrt(2 * share * (1 - share) / (size + 2))
     rows, found, scores = [], [], []
     for q in range(len(queries)):
         alive = np.flatnonzero(ids != own[q])
@@ -104,8 +116,9 @@ def scan(
             likely = alive[np.argpartition(partial, -2 * k)[-2 * k :]]
             floor = max(floor, np.partition(turned[likely] @ asked[q], k)[k])
         for b in range(1, len(blocks) + 1):
-            slack = TEST_WIDTH * open_[b - 1][q] * left[b - 1][alive] / np.sqrt(max(1, size - edges[b]))
-            hopeful = partial + slack >= floor - 1e-9
+            lengths = sent[-1][q] + held[-1][alive]
+            distance = sent[b - 1][q] + held[b - 1][alive] - 2 * partial
+            hopeful = distance <= (lengths - 2 * floor) * limits[b - 1] + 1e-9 * lengths
             alive, partial = alive[hopeful], partial[hopeful]
             if b < len(blocks):
                 partial = partial + blocks[b][alive] @ asked[q, edges[b] : edges[b + 1]]
@@ -155,11 +168,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     if total < 2:
         return spark.createDataFrame([], schema)
     spread = 1 << 30
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(spread)) < int(spread * min(1.0, FIT_VECTORS / total))).select("vector").toPandas()
-    fitted = unpack(sample["vector"] if len(sample) else rows.limit(1).toPandas()["vector"])
-    rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((fitted.shape[1],) * 2))[0]
-    centres = learn_centres(fitted, max(1, min(MAX_LISTS, total // LIST_VECTORS)))
-    probed = needed_probes(fitted, centres, k)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(spread)) < int(spread * min(1.0, FIT_VECTORS / total))).toPandas().sort_values("id")
+    sampled = unpack(sample["vector"] if len(sample) else rows.limit(1).toPandas()["vector"])
+    left_out = np.arange(len(sampled)) % LEFT_OUT == LEFT_OUT - 1
+    rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((sampled.shape[1],) * 2))[0]
+    centres = learn_centres(sampled[~left_out], max(1, min(MAX_LISTS, total // LIST_VECTORS)))
+    # Of a row's k nearest in the whole table, about this many are among the vectors left out.
+    expected = max(1, round(k * left_out.sum() / total))
+    probed = needed_probes(sampled[left_out], centres, expected)
     index = spark.sparkContext.broadcast(VectorIndex(centres, rotation))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
