@@ -19,6 +19,9 @@ SHARDS = 40
 # Bytes that a record takes besides its text.
 RECORD_BYTES = 16
 
+# Copies of a repeated row that are written out together.
+COPY_RUN = 10_000
+
 
 def assign_slots(slot_bytes: dict[int, int], shards: int) -> dict[int, int]:
     """A shard for every slot: heaviest slots first, each to the lightest shard so far."""
@@ -65,25 +68,50 @@ def load_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema("slot int, shard int").parquet(f"{folder}/version={version}")
 
 
+def edit_slot_map(spark: SparkSession, folder: str, version: int, slot_bytes: dict[int, int], shards: int) -> dict[int, int]:
+    """Rebalances a stored version for new sizes or more shards and stores the result as the next one."""
+    stored = {r["slot"]: r["shard"] for r in load_slot_map(spark, folder, version).collect()}
+    edited = rebalance_slots(stored, slot_bytes, shards)
+    save_slot_map(spark, folder, version + 1, edited)
+    return edited
+
+
+def slot_records(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``doc_id``, ``size``, ``text_crc32`` and ``virtual_slot`` of every document.
+
+    Document id and text decide the slot. Rows that agree in both are told apart by a copy
+    number, so that they spread over the slots like different documents. They are counted first
+    and written out again in runs of ``COPY_RUN``, which keeps them from filling one task.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64("doc_id", "text").alias("record"),
+    )
+    named = ["doc_id", "size", "text_crc32", "record"]
+    counted = cut_lineage(rows.groupBy(*named).agg(F.count(F.lit(1)).alias("n")))
+    zero = F.lit(0).cast("long")
+    runs = counted.where("n > 1").withColumn("first", F.explode(F.sequence(zero, F.col("n") - 1, F.lit(COPY_RUN).cast("long"))))
+    runs = runs.repartition("record", "first")
+    copies = runs.withColumn("copy", F.explode(F.sequence(F.col("first"), F.least(F.col("first") + COPY_RUN, "n") - 1)))
+    records = counted.where("n = 1").select(*named, zero.alias("copy")).unionByName(copies.select(*named, "copy"))
+    slot = F.pmod(F.when(F.col("copy") == 0, F.col("record")).otherwise(F.xxhash64("record", "copy")), F.lit(slots))
+    return records.select("doc_id", "size", "text_crc32", slot.cast("int").alias("virtual_slot"))
+
+
 def shard_documents(docs: DataFrame, map_folder: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """The shard of every document and its position there, with shard sizes nearly equal.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus ``RECORD_BYTES``),
     ``text_crc32``, ``virtual_slot``, ``shard`` and ``position``, gapless from 0 in each shard.
-    Document id and text decide the slot. The bytes of the slots, at most ``slots`` numbers,
-    decide the map, which is stored as version 0 in ``map_folder``. A null text counts as
-    empty; repeated rows share a slot and take a position each; other columns are left out.
+    The bytes of the slots, at most ``slots`` numbers, decide the map, which is stored as
+    version 0 in ``map_folder``. A null text counts as empty; repeated rows take a slot and a
+    position each (see ``slot_records``); other columns are left out.
     """
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    records = cut_lineage(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)).cast("int").alias("virtual_slot"),
-        )
-    )
+    records = cut_lineage(slot_records(docs, slots))
     filled = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
     save_slot_map(spark, map_folder, 0, assign_slots({r["virtual_slot"]: r["bytes"] for r in filled}, shards))
     places = load_slot_map(spark, map_folder, 0)
