@@ -20,7 +20,7 @@ from tallyframe.llm.folds import held_out
 from tallyframe.llm.textbytes import chunks, member_table, mix, prefix_hash, span_hash, spans, text_bytes
 from tallyframe.session import table
 
-# Labelled texts that a model is fitted on at most, about.
+# Different labelled texts that a model is fitted on at most, about.
 FIT_TEXTS = 24_000
 
 # Texts per part; parts are learned side by side and their weights averaged.
@@ -102,20 +102,31 @@ def _fit_part(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"feature": np.append(kept, -1), "weight": np.append(weights[kept], bias)})
 
 
+def text_hash():
+    """Tells texts apart. Computed before labels are joined, it lets texts be counted without moving them."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityModel:
     """A model from documents with ``text`` and a 0/1 label ``toxic``; others are left out.
 
-    About ``fit_texts`` labelled rows at most, chosen by a hash of the text, are learned in
-    parts of about ``PART_TEXTS``; Spark averages the parts' weights. Without labelled
-    rows the model is empty and scores every text 0.
+    About ``fit_texts`` different texts at most, chosen by a hash of the text, are learned in
+    parts of about ``PART_TEXTS``; Spark averages the parts' weights. Copies of a text with the
+    same label are learned once, so that a frequent text neither fills a task nor the model.
+    Without labelled rows the model is empty and scores every text 0. A column ``text_hash`` is
+    used where there is one (see ``text_hash``).
     """
-    known = labelled.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    total = known.count()
+    if "text_hash" not in labelled.columns:
+        labelled = labelled.withColumn("text_hash", text_hash())
+    known = labelled.where(F.col("toxic").isin(0, 1))
+    known = known.select(F.coalesce("text", F.lit("")).alias("text"), "text_hash", F.col("toxic").cast("int").alias("toxic"))
+    total = known.agg(F.approx_count_distinct("text_hash")).first()[0]
     if not total:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -35.0)
     spread = 1 << 30
     order = F.xxhash64("text", F.lit(7)).alias("order")
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(spread)) < int(spread * min(1.0, fit_texts / total))).select("*", order)
+    chosen = known.where(F.pmod("text_hash", F.lit(spread)) < int(spread * min(1.0, fit_texts / total)))
+    chosen = chosen.select("text", "toxic").distinct().select("*", order)
     count = max(1, round(min(total, fit_texts) / PART_TEXTS))
     parts = chosen.groupBy(F.pmod(F.shiftright("order", 8), F.lit(count)).alias("part")).applyInPandas(_fit_part, "feature long, weight double")
     rows = parts.groupBy("feature").agg((F.sum("weight") / count).alias("weight")).toPandas().sort_values("feature")
@@ -154,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def learned_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labelled documents outside the held-out third."""
     marks = labels.where(~held_out("doc_id") & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return fit_toxicity(docs.select("doc_id", "text", text_hash().alias("text_hash")).join(marks, "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
