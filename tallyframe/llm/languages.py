@@ -168,7 +168,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
     Whole texts are coded. ``score`` is the share of the winning language when code lengths
     are read as probabilities. A null text, one without any letter, and every text when no
-    language was learned get ``und`` and score 0. Existing columns of those names are replaced.
+    language was learned get ``und`` and score 0. Existing columns of those names are replaced,
+    and ``text`` itself is left out; all other columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score", "text", "__letters")]
