@@ -30,13 +30,14 @@ def chosen_together(choices: DataFrame, item: str, person: str, paired: int = PA
     pairs that only busy people share come from the items that two of them have in common. All
     pairs written for busy people are thus part of the result.
     """
-    links = choices.select(F.col(item).alias("item"), F.col(person).alias("person")).dropna().distinct()
-    links = cut_lineage(links)
+    links = choices.select(F.col(item).alias("item"), F.col(person).alias("person"))
+    links = cut_lineage(links.dropna().distinct())
     people = links.groupBy("person").agg(F.count(F.lit(1)).alias("n"))
     total = people.count()
     busy = cut_lineage(people.where(F.col("n") > paired).select("person", F.lit(True).alias("busy")))
     marked = links.join(sized_broadcast(busy), "person", "left")
-    items = marked.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.when(F.col("busy"), F.col("person")))).alias("busy"))
+    owners = F.sort_array(F.collect_list(F.when(F.col("busy"), F.col("person")))).alias("busy")
+    items = cut_lineage(marked.groupBy("item").agg(F.count(F.lit(1)).alias("n"), owners))
     sets = marked.where("busy is null").groupBy("person").agg(F.sort_array(F.collect_list("item")).alias("items"))
     found = _pairs(sets, "items", "item_a", "item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
     if busy.isEmpty():
