@@ -46,13 +46,15 @@ def leading_fraction(df: DataFrame, order_by: Sequence[str], percent: float = 1.
 
     ``k = floor(n * percent / 100 + 0.5)`` rows are wanted; with ``k = 0`` the result is empty.
     """
-    n = df.count()
-    k = math.floor(n * percent / 100 + 0.5)
     first = order_by[0]
-    head = df
-    if k and isinstance(df.schema[first].dataType, (NumericType, DateType, TimestampType, TimestampNTZType)):
+    bound = F.lit(None)
+    if isinstance(df.schema[first].dataType, (NumericType, DateType, TimestampType, TimestampNTZType)):
         # An approximate quantile a little beyond the cutoff spares ranking the keys behind it.
-        bound = df.agg(F.percentile_approx(first, min(1.0, 1.05 * k / n + 0.001), 10_000)).collect()[0][0]
+        bound = F.percentile_approx(first, min(1.0, 1.05 * percent / 100 + 0.001), 10_000)
+    n, bound = df.agg(F.count(F.lit(1)), bound).first()
+    k = math.floor(n * percent / 100 + 0.5)
+    head = df
+    if k and bound is not None:
         near = df.where(F.col(first).isNull() | (F.col(first) <= F.lit(bound)))
         if near.count() >= k:
             head = near
