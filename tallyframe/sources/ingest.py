@@ -100,7 +100,11 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     """All finished periods with every column that any of them has, in its widest type.
 
     Periods with the same schema are read by one scan, so a table whose months agree is one scan.
+    A table landed by a stream has a log of finished files instead, which Spark's reader follows.
     """
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/_spark_metadata")
+    if log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        return spark.read.parquet(table_path)
     schemas = _landed_schemas(spark, table_path)
     if not schemas:
         raise MissingSourceError(f"no finished period in {table_path}")
