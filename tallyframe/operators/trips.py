@@ -375,9 +375,26 @@ def busy_zones(trips: DataFrame, threshold: float = 0.01) -> DataFrame:
     return per_zone.where(F.col("approx_trips") >= F.lit(threshold * total))
 
 
+# Whole trip rows that a task groups at a time; that takes some hundred bytes a row.
+GROUPED_ROWS = 500_000
+
+
+def equal_rows_together(trips: DataFrame) -> DataFrame:
+    """The same rows, dealt out so that equal ones meet in a task.
+
+    Hardly any trip repeats, so grouping whole rows before a shuffle keeps nearly all of a scan
+    task's rows in memory and saves no traffic. Dealt out first, a task groups about
+    ``GROUPED_ROWS``, however large the table is, and its groups need no further shuffle.
+    Fractional columns don't take part, as Spark groups them by normalised values.
+    """
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, -(-trips.count() // GROUPED_ROWS))
+    keys = [f"`{name}`" for name, kind in trips.dtypes if kind not in ("double", "float")]
+    return trips.repartition(tasks, *keys) if keys else trips
+
+
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One copy of each distinct row; NULL equals NULL."""
-    return trips.dropDuplicates()
+    return equal_rows_together(trips).dropDuplicates()
 
 
 def trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -406,7 +423,7 @@ def trip_quality_report(trips: DataFrame, start: dt.datetime = SPAN_START, end:
     and weighted by that row's multiplicity.
     """
     checks = quality_checks(start, end)
-    distinct_rows = trips.groupBy(*trips.columns).agg(_rows().alias("__copies"))
+    distinct_rows = equal_rows_together(trips).groupBy(*trips.columns).agg(_rows().alias("__copies"))
     copies = F.col("__copies")
     sums = [F.sum(F.when(cond, copies).otherwise(F.lit(0))).alias(name) for name, cond in checks]
     sums.append(F.sum(copies - 1).alias("repeated_row"))

@@ -64,3 +64,12 @@ def test_daily_summaries_share_one_scan(spark, mid_dir):
     for df in together.values():
         plan = _plan(df)
         assert "taxi_trips.parquet" not in plan and "FileScan" not in plan
+
+
+def test_whole_trips_are_shuffled_once_and_then_grouped(spark, mid_dir, monkeypatch):
+    trips = spark.read.parquet(f"{mid_dir}/taxi_trips.parquet")
+    plan = _plan(trip_ops.dedupe_trips(trips))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")  # no aggregate below the shuffle
+    monkeypatch.setattr(trip_ops, "GROUPED_ROWS", 500)
+    assert trip_ops.equal_rows_together(trips).rdd.getNumPartitions() == -(-trips.count() // 500)
