@@ -12,8 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Bytes handled at once; a longer text is still handled whole.
-CHUNK_BYTES = 1 << 20
+# Bytes handled at once, which take up to 40 times as much memory; a longer text is still handled whole.
+CHUNK_BYTES = 1 << 18
 
 # White space: blank, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\v\f\r"
@@ -85,7 +85,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash of the bytes, from which ``span_hash`` reads any span's."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     terms = _powers(size)[0][: len(data)] * (data.astype(np.uint64) + np.uint64(1))
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(terms, out=running[1:])
@@ -94,7 +94,7 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
 
 def span_hash(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes; equal bytes hash alike wherever they lie."""
-    size = 1 << max(20, int(len(running) - 1).bit_length())
+    size = 1 << max(18, int(len(running) - 1).bit_length())
     return mix((running[ends] - running[starts]) * _powers(size)[1][starts])
 
 
