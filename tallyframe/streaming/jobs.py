@@ -38,6 +38,13 @@ from tallyframe.functions.time import (
 PICKUP = "tpep_pickup_datetime"
 CORRUPT_RECORD = "_corrupt_record"
 AVAILABLE_NOW = {"availableNow": True}
+# State on local disk, of which a checkpoint gets the changes of each batch; keys are not counted,
+# which would take one more lookup per row.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def file_stream(
@@ -126,22 +133,39 @@ def land_trips_by_month(
     )
 
 
+def _row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of all values of a row of plain columns, each as exact text and NULL apart from any
+    text. 0.0 and -0.0 are equal, as they are when a table is grouped."""
+    values = []
+    for field in rows.schema.fields:
+        value, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        if kind in ("float", "double"):
+            value = F.when(value == 0, 0.0).otherwise(value)
+        elif kind == "timestamp":  # as text, an hour comes twice when clocks are put back
+            value = F.unix_micros(value)
+        values.append(value.cast("string"))
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+
+
 def dedupe_trip_stream(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Lands each distinct trip row once, however far apart its repeats arrive.
 
-    The set of rows seen is streaming state keyed by the whole row; with no time limit it
-    grows with the distinct rows, so production runs should use the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``), which keeps it on local disk.
+    The set of rows seen is streaming state that no time limit clears. It holds a digest of 32
+    bytes per distinct row, and RocksDB keeps it on local disk, so that it may outgrow the memory of
+    the executors. The session's own state store settings are put back once the query has started.
     """
-    return (
-        stream.dropDuplicates()
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start(table)
-    )
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in _LARGE_STATE}
+    distinct = stream.withColumn("__row", _row_digest(stream)).dropDuplicates(["__row"]).drop("__row")
+    try:
+        for name, value in _LARGE_STATE.items():
+            conf.set(name, value)
+        return distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**trigger).start(table)
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 def zone_window_counts(

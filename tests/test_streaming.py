@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -58,6 +59,21 @@ def test_stream_dedup_equals_batch_dedup(spark, small_dir):
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(trips.dropDuplicates()))
 
 
+def test_stream_dedup_keeps_digests_on_disk(spark, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    rows = [(1.0, None, "a"), (None, 1.0, "a"), (1.0, 1.0, None), (1.0, 1.0, "null"), (1.0, 1.0, ""), (0.0, 2.0, '","'), (-0.0, 2.0, '","')]
+    landing, out, ck = (f"{tmp_path}/{part}" for part in ("landing", "out", "checkpoint"))
+    for _ in range(2):  # the second time all rows are known
+        frame = spark.createDataFrame(rows, "a double, b double, c string")
+        frame.write.mode("append").parquet(landing)
+        jobs.dedupe_trip_stream(jobs.file_stream(spark, landing, frame.schema), out, ck).awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert len(got) == 6 and set(got) == set(rows)
+    assert glob.glob(f"{ck}/state/0/*/*.changelog") and not glob.glob(f"{ck}/state/0/*/*.delta")
+    assert spark.conf.get(name) == before
+
+
 def test_review_ingest_quarantines_bad_lines(spark, small_dir):
     reviews = spark.read.parquet(f"{small_dir}/reviews.parquet")
     # Made-up malformed lines.
