@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.textbytes import BLANKS, chunks, member_table, mix, prefix_hash, shingles, span_hash, spans, text_bytes
+from tallyframe.llm.textbytes import BLANKS, chunks, lean, member_table, mix, prefix_hash, shingles, span_hash, spans, text_bytes
 from tallyframe.operators.graph import connected_components
 from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
@@ -106,7 +106,7 @@ def sketch_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                     names=["doc_id", "n_shingles", "fingerprint", "sketch", "parity"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, n_shingles long, fingerprint binary, sketch binary, parity binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lean(work), "doc_id long, n_shingles long, fingerprint binary, sketch binary, parity binary")
 
 
 def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,10 +183,10 @@ def confirm_pairs(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words
 
     side = lambda df, name: df.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in df.columns])
     met = pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_n", "b_n")
-    near = cut_lineage(met.mapInArrow(estimate, "a long, b long"))
+    near = cut_lineage(met.mapInArrow(lean(estimate), "a long, b long"))
     texts = texts.join(sized_broadcast(near.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id")
     read = near.join(side(texts, "b"), "b").join(side(texts, "a"), "a").select("a", "b", "a_text", "b_text")
-    return read.mapInArrow(compare, "a long, b long")
+    return read.mapInArrow(lean(compare), "a long, b long")
 
 
 # Members of one inverted list that a task compares at a time.
@@ -295,7 +295,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     sketches = classes.select("id", "n", "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
-    keys = sketches.mapInArrow(_list_keys, "key long, id long")
+    keys = sketches.mapInArrow(lean(_list_keys), "key long, id long")
     heads = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     members = cut_lineage(keys.join(heads, "key"))
     spokes = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
@@ -316,7 +316,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             if len(a):
                 yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    rest = cut_lineage(apart.mapInArrow(compare, "a long, b long").distinct())
+    rest = cut_lineage(apart.mapInArrow(lean(compare), "a long, b long").distinct())
     # Those links connect components, which are far fewer than documents; most have none.
     found = confirm_pairs(rest, sketches, texts, words, percent)
     for end in ("a", "b"):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyframe.llm.textbytes import BLANKS, chunks, member_table, mix, prefix_hash, span_hash, spans, text_bytes
+from tallyframe.llm.textbytes import BLANKS, chunks, lean, member_table, mix, prefix_hash, span_hash, spans, text_bytes
 from tallyframe.session import table
 
 # Id that closes every document.
@@ -139,10 +139,19 @@ class WordTokenizer:
         return ids, out[text_words + np.arange(len(text_words))]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per process, so that tasks share the words it has seen."""
-    return WordTokenizer(definition)
+class SharedTokenizer:
+    """A broadcast definition, from which a process makes one tokenizer, so that tasks share the words it has seen.
+
+    Spark drops a broadcast value from a process once a task runs there that doesn't use it, and
+    the tokenizer goes with it.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
+
+    @cached_property
+    def tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self.definition)
 
 
 def power_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,11 +188,11 @@ def pack_documents(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(file.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = word_tokenizer(shared.value)
+        tokenizer = shared.value.tokenizer
         for batch in batches:
             for first, _, part, inner in chunks(*text_bytes(batch.column("text"))):
                 ids, offsets = tokenizer.encode(part, inner, end_id)
@@ -197,7 +206,7 @@ def pack_documents(
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pieces = docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, token_ids binary")
+    pieces = docs.select("doc_id", "text").mapInArrow(lean(cut), f"doc_id {kind}, start long, length long, doc_tokens long, token_ids binary")
     return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyframe.llm.textbytes import chunks, mix, prefix_hash, span_hash, spans, text_bytes
+from tallyframe.llm.textbytes import chunks, lean, mix, prefix_hash, span_hash, spans, text_bytes
 from tallyframe.operators.joins import sized_broadcast
 from tallyframe.session import cut_lineage, table
 
@@ -292,16 +292,16 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     check = F.pmod(F.xxhash64("text"), F.lit(1 << 16))
     # Both joins below take the texts with the same columns, so that Spark shuffles them only once.
     whole = docs.select(*[F.col(c).alias(f"__{k}") for k, c in enumerate(others)], "text", doc, check.alias("__check"))
-    tuples = docs.select(doc.alias("doc"), check.alias("check"), "text").mapInArrow(_tuples, "key int, content long, doc long, place long")
+    tuples = docs.select(doc.alias("doc"), check.alias("check"), "text").mapInArrow(lean(_tuples), "key int, content long, doc long, place long")
     ordered = tuples.repartition("key").sortWithinPartitions("key", "content", "doc", "place")
-    settled = cut_lineage(ordered.mapInArrow(_settle, "key int, doc long, place long, open boolean"))
+    settled = cut_lineage(ordered.mapInArrow(lean(_settle), "key int, doc long, place long, open boolean"))
 
     runs = settled.where("open")
     frequent = cut_lineage(runs.groupBy("key").count().where(F.col("count") > HELD_RUNS).select("key", F.lit(True).alias("frequent")))
     runs = runs.join(sized_broadcast(frequent), "key", "left").withColumn("frequent", F.col("frequent").isNotNull())
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "place", "frequent")).alias("runs"))
-    opened = whole.join(runs, F.col("__doc") == F.col("doc")).mapInArrow(_open_bytes, "key long, doc long, place long, bytes binary")
-    induced = opened.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(_induce, "doc long, place long")
+    opened = whole.join(runs, F.col("__doc") == F.col("doc")).mapInArrow(lean(_open_bytes), "key long, doc long, place long, bytes binary")
+    induced = opened.repartition("key").sortWithinPartitions("key", "doc", "place").mapInArrow(lean(_induce), "doc long, place long")
 
     ranges = settled.where("not open").select("doc", "place").unionByName(induced).groupBy("doc").agg(F.collect_list("place").alias("places"))
 
@@ -331,7 +331,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = True) -> DataFrame:
     found = whole.join(ranges, F.col("__doc") == F.col("__ranged"), "left").drop("__doc", "__ranged")
     found = found.withColumn("__places", F.coalesce("__found", F.array().cast("array<long>"))).drop("__found")
     schema = docs.select(*others).schema.add("n_bytes", "long").add("spans", _SPANS).add("kept", "binary")
-    return found.mapInArrow(remove, schema)
+    return found.mapInArrow(lean(remove), schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.folds import held_out
-from tallyframe.llm.textbytes import chunks, member_table, mix, prefix_hash, span_hash, spans, text_bytes
+from tallyframe.llm.textbytes import chunks, lean, member_table, mix, prefix_hash, span_hash, spans, text_bytes
 from tallyframe.session import table
 
 # Different labelled texts that a model is fitted on at most, about.
@@ -159,7 +159,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(score)], names=[*names, "score"])
 
     schema = docs.select(*names).schema.add("score", "double")
-    return docs.select(*names).mapInArrow(judge, schema)
+    return docs.select(*names).mapInArrow(lean(judge), schema)
 
 
 def learned_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
